@@ -193,7 +193,7 @@ def city_time_join_frame(geos_model: DataFrame, flux_model: DataFrame) -> DataFr
 # Queries over a data folder.
 
 
-def _models(spark: SparkSession, base_dir: str, radius: float, limit: int | None):
+def city_models(spark: SparkSession, base_dir: str, radius: float, limit: int | None):
     prepare(spark)
     cities_f = city_frame(read_cities(spark, base_dir), limit)
     geos = geos_model_frame(cities_f, read_grid(spark, base_dir, schemas.GEOS), radius)
@@ -233,21 +233,21 @@ def city_geos_model(spark: SparkSession, base_dir: str, radius: float = DEFAULT_
 
 def city_time_join(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """The two city models joined on city and time, keeping every pairing of rows."""
-    geos, flux = _models(spark, base_dir, radius, None)
+    geos, flux = city_models(spark, base_dir, radius, None)
     return city_time_join_frame(geos, flux)
 
 
 def city_monthly_agg(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M,
                      limit: int | None = None, root: str | None = None) -> DataFrame:
     """Monthly model by city name and month name, written as a table fully replaced on each run."""
-    geos, flux = _models(spark, base_dir, radius, limit)
+    geos, flux = city_models(spark, base_dir, radius, limit)
     monthly = monthly_from_models(geos, flux).select(*MONTHLY_COLUMNS)
     return replace_table(monthly, f"{workspace(spark, base_dir, root)}/city_monthly_agg")
 
 
 def monthly_by_city_year(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Monthly averages per city id and calendar year-month, with the joined row count."""
-    geos, flux = _models(spark, base_dir, radius, None)
+    geos, flux = city_models(spark, base_dir, radius, None)
     return monthly_by_city_year_from_models(geos, flux).select(
         "city_id", "year", "month", "city_name", "country", "joined_rows",
         "avg_temperature", "avg_windspeed", "avg_precipitation", "avg_irradiance_lw", "avg_irradiance_sw",
