@@ -27,3 +27,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
+    """Paths of the visible files under ``root`` (recursively) ending in ``suffix``.
+
+    Spark's file index does the listing (in parallel tasks when there are
+    many folders) and returns the names in one call; names starting with
+    ``_`` or ``.`` (commit markers, checksums) are skipped. Contents are not read.
+    """
+    if not table_exists(spark, root):
+        return []
+    index = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+        .load(root)
+    )
+    return list(index.inputFiles())
