@@ -82,7 +82,7 @@ def replace_days(spark: SparkSession, batch: DataFrame, path: str, kind: str, da
     emptied = [m for m in months if m not in filled]
     if emptied:
         _empty_months(spark, path, kind, emptied)
-    return read_readings(spark, staged_path, kind).where(F.to_date("time").isin(chosen))
+    return staged.where(F.to_date("time").isin(chosen))
 
 
 def _empty_months(spark: SparkSession, path: str, kind: str, months) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,3 +46,44 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
         .load(root)
     )
     return list(index.inputFiles())
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def upsert_partitions(updates: DataFrame, table_path: str, keys: list[str], partition_col: str,
+                      staging_root: str) -> None:
+    """Insert or replace rows by key, rewriting only the partitions the updates touch.
+
+    The touched partitions are merged (old rows whose key is not updated,
+    plus the updates), staged, and then written over the table with dynamic
+    partition overwrite. Running the same updates twice gives the same table.
+    """
+    import uuid
+
+    spark = updates.sparkSession
+    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not parts:
+        return
+    schema = updates.schema
+    if table_exists(spark, table_path):
+        existing = spark.read.schema(schema).parquet(table_path).where(F.col(partition_col).isin(parts))
+        merged = existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    else:
+        merged = updates
+    staged = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+    (
+        spark.read.schema(schema).parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_path)
+    )
+    remove_own_path(spark, staged)
