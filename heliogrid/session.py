@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import os
+import sys
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +25,56 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ship_code(spark, "heliogrid")
     return spark
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def _package_zip(package_dir: str, name: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in sorted(os.walk(package_dir)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    arc = os.path.join(name, os.path.relpath(full, package_dir))
+                    info = zipfile.ZipInfo(arc, date_time=(2000, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as src:
+                        zf.writestr(info, src.read())
+    return buf.getvalue()
+
+
+def ship_code(spark: SparkSession, package: str) -> None:
+    """Make a Python package importable in executor tasks, once per application.
+
+    The package's sources are zipped into the warehouse (shared storage on a
+    cluster), keyed by content, and added with ``addPyFile``; tasks running
+    the package's pandas functions can then import it wherever they run.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _SHIPPED:
+        return
+    module = sys.modules.get(package) or __import__(package)
+    package_dir = os.path.dirname(module.__file__)
+    data = _package_zip(package_dir, package)
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = workspace(spark) + f"/_code/{package}-{digest}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(hpath.toString())
+    _SHIPPED.add(key)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder used to cut lineage, setting it only when unset.
 
