@@ -23,13 +23,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize ``df``, count it, and mark it for broadcast only if it is small enough.
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """Count ``df`` and mark it for broadcast only if it is small enough.
 
-    Beyond the bound the side is returned unmarked, so the join falls back to
-    a shuffle join on its keys.
+    With ``materialize`` the side is first checkpointed, so the count and the
+    join do not both recompute an expensive lineage; a plain table scan can
+    skip that. Beyond the bound the side is returned unmarked, so the join
+    falls back to a shuffle join on its keys.
     """
-    materialized = cut_lineage(df)
-    if materialized.count() <= max_rows:
-        return F.broadcast(materialized)
-    return materialized
+    side = cut_lineage(df) if materialize else df
+    if side.count() <= max_rows:
+        return F.broadcast(side)
+    return side

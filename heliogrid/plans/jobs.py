@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 
 from heliogrid import schemas
 from heliogrid.functions.calendar import SPAN_END, SPAN_START, day_range, to_day
-from heliogrid.plans.models import (
-    DEFAULT_RADIUS_M, MONTHLY_COLUMNS, city_frame, flux_model_frame, geos_model_frame, monthly_from_models,
-)
+from heliogrid.plans.models import DEFAULT_RADIUS_M, both_models, city_frame, monthly_from_models
 from heliogrid.plans.quality import run_model_checks
 from heliogrid.session import prepare
 from heliogrid.sources import lake
@@ -195,10 +193,11 @@ def build_models_from_tables(spark: SparkSession, cities, geos_readings: DataFra
     monthly model is computed from the written city-model tables.
     """
     cities_f = city_frame(cities, limit)
-    flux_model = replace_table(flux_model_frame(cities_f, flux_readings, radius), f"{out_dir}/city_flux_model")
-    geos_model = replace_table(geos_model_frame(cities_f, geos_readings, radius), f"{out_dir}/city_geos_model")
+    geos_frame, flux_frame = both_models(cities_f, geos_readings, flux_readings, radius)
+    flux_model = replace_table(flux_frame, f"{out_dir}/city_flux_model")
+    geos_model = replace_table(geos_frame, f"{out_dir}/city_geos_model")
     run_model_checks({"city_flux_model": flux_model, "city_geos_model": geos_model}, out_dir)
-    monthly = monthly_from_models(geos_model, flux_model).select(*MONTHLY_COLUMNS)
+    monthly = monthly_from_models(geos_model, flux_model, cities_f)
     return replace_table(monthly, f"{out_dir}/city_monthly_agg")
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from heliogrid import schemas
 from heliogrid.functions.calendar import month_name
@@ -70,16 +71,40 @@ def city_point_pairs(cities_f: DataFrame, points: DataFrame, radius_m: float) ->
     return radius_join(points, centers, radius_m).select("city_id", "lon", "lat", "distance_m")
 
 
-def _model_join(cities_f: DataFrame, readings: DataFrame, radius_m: float) -> DataFrame:
+def kind_pairs(cities_f: DataFrame, readings: dict[str, DataFrame], radius_m: float) -> dict[str, DataFrame]:
+    """(city_id, lon, lat) pairs within the radius for each grid kind, ready to join to readings.
+
+    The distinct points of all kinds go through one radius join; the pairs
+    are materialized once, counted, and broadcast only below the bound.
+    """
+    points = None
+    for kind, frame in readings.items():
+        p = grid_points(frame).select(F.lit(kind).alias("kind"), "lon", "lat")
+        points = p if points is None else points.unionByName(p)
+    centers = cities_f.select("city_id", "center_lon", "center_lat")
+    pairs = bounded_broadcast(radius_join(points, centers, radius_m).select("kind", "city_id", "lon", "lat"))
+    return {kind: pairs.where(F.col("kind") == F.lit(kind)).drop("kind") for kind in readings}
+
+
+def city_attributes(cities_f: DataFrame) -> DataFrame:
+    """The model's city columns, broadcast when the city list is within the bound."""
+    return bounded_broadcast(cities_f.select(*CITY_COLUMNS), materialize=False)
+
+
+def _model_join(cities_f: DataFrame, readings: DataFrame, radius_m: float, pairs: DataFrame | None,
+                attrs: DataFrame | None) -> DataFrame:
     """Readings joined to every city within the radius, with the city attributes."""
-    pairs = bounded_broadcast(city_point_pairs(cities_f, grid_points(readings), radius_m).drop("distance_m"))
-    attrs = bounded_broadcast(cities_f.select(*CITY_COLUMNS))
+    if pairs is None:
+        pairs = kind_pairs(cities_f, {"_": readings}, radius_m)["_"]
+    if attrs is None:
+        attrs = city_attributes(cities_f)
     return readings.join(pairs, ["lon", "lat"]).join(attrs, "city_id")
 
 
-def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+                     pairs: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
     """City irradiance model: one row per (city, flux reading within the radius)."""
-    j = _model_join(cities_f, flux, radius_m)
+    j = _model_join(cities_f, flux, radius_m, pairs, attrs)
     return j.select(
         *CITY_COLUMNS,
         reading_key().alias("GEO_ID"),
@@ -89,9 +114,10 @@ def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEF
     )
 
 
-def geos_model_frame(cities_f: DataFrame, geos: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+def geos_model_frame(cities_f: DataFrame, geos: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+                     pairs: DataFrame | None = None, attrs: DataFrame | None = None) -> DataFrame:
     """City meteorology model: one row per (city, geos reading within the radius), Celsius temperatures."""
-    j = _model_join(cities_f, geos, radius_m)
+    j = _model_join(cities_f, geos, radius_m, pairs, attrs)
     return j.select(
         *CITY_COLUMNS,
         reading_key().alias("GEO_ID"),
@@ -105,6 +131,16 @@ def geos_model_frame(cities_f: DataFrame, geos: DataFrame, radius_m: float = DEF
     )
 
 
+def both_models(cities_f: DataFrame, geos: DataFrame, flux: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """Both city models over one shared pair computation."""
+    pairs = kind_pairs(cities_f, {schemas.GEOS: geos, schemas.FLUX: flux}, radius_m)
+    attrs = city_attributes(cities_f)
+    return (
+        geos_model_frame(cities_f, geos, radius_m, pairs[schemas.GEOS], attrs),
+        flux_model_frame(cities_f, flux, radius_m, pairs[schemas.FLUX], attrs),
+    )
+
+
 # (output suffix, model column) of the metrics each side contributes to the monthly model.
 GEOS_SIDE = [("temperature", "T2M_CELCIUS"), ("windspeed", "WS2M"), ("precipitation", "PRECTOTCORR")]
 FLUX_SIDE = [("irradiance_lw", "ALLSKY_SFC_LW_DWN"), ("irradiance_sw", "ALLSKY_SFC_SW_DWN")]
@@ -112,7 +148,7 @@ FLUX_SIDE = [("irradiance_lw", "ALLSKY_SFC_LW_DWN"), ("irradiance_sw", "ALLSKY_S
 
 def daily_sums(model: DataFrame, side: list[tuple[str, str]], rows_col: str) -> DataFrame:
     """Reduce a city model to (city_id, time): row count, and per metric its sum and non-NULL count."""
-    aggs = [F.count(F.lit(1)).alias(rows_col), F.min("city_name").alias("city_name"), F.min("country").alias("country")]
+    aggs = [F.count(F.lit(1)).alias(rows_col)]
     for name, col in side:
         aggs += [F.sum(col).alias(f"s_{name}"), F.count(col).alias(f"c_{name}")]
     return model.groupBy("city_id", "time").agg(*aggs)
@@ -125,10 +161,10 @@ def weighted_city_days(geos_model: DataFrame, flux_model: DataFrame) -> DataFram
     average over the fan-out join of the two models, without building it.
     """
     g = daily_sums(geos_model, GEOS_SIDE, "n_geos")
-    f = daily_sums(flux_model, FLUX_SIDE, "n_flux").drop("city_name", "country")
+    f = daily_sums(flux_model, FLUX_SIDE, "n_flux")
     j = g.join(f, ["city_id", "time"])
     cols = [
-        "city_id", "time", "city_name", "country",
+        "city_id", "time",
         (F.col("n_geos") * F.col("n_flux")).alias("joined_rows"),
     ]
     for name, _ in GEOS_SIDE:
@@ -144,27 +180,40 @@ def _weighted_avg(name: str):
     return F.try_divide(F.sum(f"ws_{name}"), F.sum(f"wc_{name}"))
 
 
-def monthly_from_models(geos_model: DataFrame, flux_model: DataFrame) -> DataFrame:
+def city_names(cities_f: DataFrame) -> DataFrame:
+    """(city_id, city_name, country, country_rank): the rank orders countries so a numeric min finds the smallest.
+
+    Aggregating the rank instead of the text keeps the monthly grouping a
+    hash aggregation; the country set is small, so ranking it is cheap.
+    """
+    countries = cities_f.select("country").distinct()
+    ranked = countries.select("country", F.dense_rank().over(Window.orderBy("country")).alias("country_rank"))
+    named = cities_f.select("city_id", "city_name", "country").join(F.broadcast(ranked), "country", "left")
+    return bounded_broadcast(named.select("city_id", "city_name", "country", "country_rank"), materialize=False)
+
+
+def monthly_from_models(geos_model: DataFrame, flux_model: DataFrame, cities_f: DataFrame) -> DataFrame:
     """Monthly model by city name and month name (years and same-named cities merge)."""
-    w = weighted_city_days(geos_model, flux_model)
-    return w.groupBy("city_name", month_name("time").alias("month_name")).agg(
-        F.min("country").alias("country"),
+    names = city_names(cities_f)
+    w = weighted_city_days(geos_model, flux_model).join(names.drop("country"), "city_id")
+    monthly = w.groupBy("city_name", month_name("time").alias("month_name")).agg(
+        F.min("country_rank").alias("country_rank"),
         _weighted_avg("temperature").alias("monthly_average_temperature"),
         _weighted_avg("windspeed").alias("monthly_average_windspeed"),
         _weighted_avg("precipitation").alias("monthly_average_precipitations"),
         _weighted_avg("irradiance_lw").alias("mothly_average_termal_irradiance_lw"),
         _weighted_avg("irradiance_sw").alias("mothly_average_termal_irradiance_sw"),
     )
+    countries = names.select("country_rank", "country").distinct()
+    return monthly.join(F.broadcast(countries), "country_rank", "left").select(*MONTHLY_COLUMNS)
 
 
-def monthly_by_city_year_from_models(geos_model: DataFrame, flux_model: DataFrame) -> DataFrame:
+def monthly_by_city_year_from_models(geos_model: DataFrame, flux_model: DataFrame, cities_f: DataFrame) -> DataFrame:
     """Monthly model kept apart by city id and calendar year-month."""
     w = weighted_city_days(geos_model, flux_model)
-    return w.groupBy(
+    monthly = w.groupBy(
         "city_id", F.year("time").alias("year"), F.month("time").alias("month")
     ).agg(
-        F.min("city_name").alias("city_name"),
-        F.min("country").alias("country"),
         F.sum("joined_rows").alias("joined_rows"),
         _weighted_avg("temperature").alias("avg_temperature"),
         _weighted_avg("windspeed").alias("avg_windspeed"),
@@ -172,6 +221,7 @@ def monthly_by_city_year_from_models(geos_model: DataFrame, flux_model: DataFram
         _weighted_avg("irradiance_lw").alias("avg_irradiance_lw"),
         _weighted_avg("irradiance_sw").alias("avg_irradiance_sw"),
     )
+    return monthly.join(city_names(cities_f).drop("country_rank"), "city_id")
 
 
 def city_time_join_frame(geos_model: DataFrame, flux_model: DataFrame) -> DataFrame:
@@ -194,11 +244,12 @@ def city_time_join_frame(geos_model: DataFrame, flux_model: DataFrame) -> DataFr
 
 
 def city_models(spark: SparkSession, base_dir: str, radius: float, limit: int | None):
+    """(cities frame, geos model, flux model) of a data folder."""
     prepare(spark)
     cities_f = city_frame(read_cities(spark, base_dir), limit)
-    geos = geos_model_frame(cities_f, read_grid(spark, base_dir, schemas.GEOS), radius)
-    flux = flux_model_frame(cities_f, read_grid(spark, base_dir, schemas.FLUX), radius)
-    return geos, flux
+    geos, flux = both_models(cities_f, read_grid(spark, base_dir, schemas.GEOS),
+                             read_grid(spark, base_dir, schemas.FLUX), radius)
+    return cities_f, geos, flux
 
 
 def radius_pairs(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -233,22 +284,22 @@ def city_geos_model(spark: SparkSession, base_dir: str, radius: float = DEFAULT_
 
 def city_time_join(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """The two city models joined on city and time, keeping every pairing of rows."""
-    geos, flux = city_models(spark, base_dir, radius, None)
+    _, geos, flux = city_models(spark, base_dir, radius, None)
     return city_time_join_frame(geos, flux)
 
 
 def city_monthly_agg(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M,
                      limit: int | None = None, root: str | None = None) -> DataFrame:
     """Monthly model by city name and month name, written as a table fully replaced on each run."""
-    geos, flux = city_models(spark, base_dir, radius, limit)
-    monthly = monthly_from_models(geos, flux).select(*MONTHLY_COLUMNS)
+    cities_f, geos, flux = city_models(spark, base_dir, radius, limit)
+    monthly = monthly_from_models(geos, flux, cities_f)
     return replace_table(monthly, f"{workspace(spark, base_dir, root)}/city_monthly_agg")
 
 
 def monthly_by_city_year(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Monthly averages per city id and calendar year-month, with the joined row count."""
-    geos, flux = city_models(spark, base_dir, radius, None)
-    return monthly_by_city_year_from_models(geos, flux).select(
+    cities_f, geos, flux = city_models(spark, base_dir, radius, None)
+    return monthly_by_city_year_from_models(geos, flux, cities_f).select(
         "city_id", "year", "month", "city_name", "country", "joined_rows",
         "avg_temperature", "avg_windspeed", "avg_precipitation", "avg_irradiance_lw", "avg_irradiance_sw",
     )

@@ -188,7 +188,7 @@ def run_model_checks(models: dict[str, DataFrame], out_dir: str) -> DataFrame:
 def model_checks(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M,
                  root: str | None = None) -> DataFrame:
     """GEO_ID ``unique`` and ``not_null`` checks on both city models, reported as warnings."""
-    geos, flux = city_models(spark, base_dir, radius, None)
+    _, geos, flux = city_models(spark, base_dir, radius, None)
     return run_model_checks(
         {"city_flux_model": flux, "city_geos_model": geos}, workspace(spark, base_dir, root)
     )
@@ -196,7 +196,7 @@ def model_checks(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RAD
 
 def unmatched_city_days(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Per city: days with rows in both models, and days with rows in only one of them."""
-    geos, flux = city_models(spark, base_dir, radius, None)
+    _, geos, flux = city_models(spark, base_dir, radius, None)
     g = geos.select("city_id", "time").distinct().withColumn("_g", F.lit(1))
     f = flux.select("city_id", "time").distinct().withColumn("_f", F.lit(1))
     both = g.join(f, ["city_id", "time"], "full_outer")

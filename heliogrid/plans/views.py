@@ -73,8 +73,8 @@ def top_months(spark: SparkSession, base_dir: str, metric: str = "monthly_averag
     """For every country, the top k months by a chosen monthly average."""
     if metric not in MONTHLY_METRICS:
         raise ValueError(f"metric must be one of {MONTHLY_METRICS}")
-    geos, flux = city_models(spark, base_dir, radius, None)
-    return top_months_frame(monthly_from_models(geos, flux), metric, k)
+    cities_f, geos, flux = city_models(spark, base_dir, radius, None)
+    return top_months_frame(monthly_from_models(geos, flux, cities_f), metric, k)
 
 
 def country_map_snapshot(spark: SparkSession, base_dir: str, metric: str = "T2M_CELCIUS",
@@ -133,7 +133,7 @@ def city_daily_frame(geos_model: DataFrame, flux_model: DataFrame) -> DataFrame:
 def city_daily_summary(spark: SparkSession, base_dir: str, radius: float = DEFAULT_RADIUS_M,
                        root: str | None = None) -> DataFrame:
     """Per city and day, meteorology and irradiance averages, written as a table."""
-    geos, flux = city_models(spark, base_dir, radius, None)
+    _, geos, flux = city_models(spark, base_dir, radius, None)
     return replace_table(city_daily_frame(geos, flux), f"{workspace(spark, base_dir, root)}/city_daily_summary")
 
 
