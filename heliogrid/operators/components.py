@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliogrid.operators.sizing import cut_lineage
+from heliogrid.operators.sizing import bounded_broadcast, cut_lineage
 
 
 def components(members: DataFrame, memberships: DataFrame, member: str, hub: str, max_rounds: int = 200) -> DataFrame:
@@ -31,7 +31,11 @@ def components(members: DataFrame, memberships: DataFrame, member: str, hub: str
         stepped = labels.join(via_hub, member, "left").select(
             member, F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col(member).alias("_p"), F.col("label").alias("_plabel"))
+        # jump through the previous round's labels: every member id appears once there,
+        # so the side is bounded by the member count and is broadcast when within the bound
+        parent = bounded_broadcast(
+            labels.select(F.col(member).alias("_p"), F.col("label").alias("_plabel")), materialize=False
+        )
         jumped = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
             member, F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
         )

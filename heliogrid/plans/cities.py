@@ -10,6 +10,7 @@ from heliogrid.functions.geo import point_geojson, point_wkb
 from heliogrid.operators.components import components
 from heliogrid.operators.nearest import nearest_on_sphere
 from heliogrid.operators.radius import radius_join
+from heliogrid.operators.sizing import bounded_broadcast
 from heliogrid.plans import sqltext as _sql
 from heliogrid.plans.models import DEFAULT_RADIUS_M, city_frame, city_point_pairs, grid_points
 from heliogrid.session import prepare
@@ -115,7 +116,8 @@ def shared_cell_city_groups(spark: SparkSession, base_dir: str, radius: float =
         "city_id", F.struct("lon", "lat").alias("point")
     )
     labels = components(cities_f.select("city_id"), pairs, "city_id", "point")
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    # one row per group: a side bounded by the city count, so a large group is never a skewed join key
+    sizes = bounded_broadcast(labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
     return labels.join(sizes, "group_id").select("city_id", "group_id", "group_size")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from heliogrid import schemas
 from heliogrid.functions.calendar import month_start
 from heliogrid.functions.keys import TIME_TEXT_FORMAT, kelvin_to_celsius, nan_to_null, value_text
-from heliogrid.session import prepare
 from heliogrid.sources.tables import read_grid
 
 GEOS_COLUMNS = ["time", "lat", "lon"] + schemas.GEOS_VARIABLES

@@ -1,8 +1,8 @@
 """Profiles of the tables: summary statistics, column presence, warehouse types and sketches.
 
-Every statistic over many columns is computed in one pass: a single global
-aggregate whose partial results are merged map-side, then unpivoted into
-one row per column. No column's values are shuffled one metric at a time.
+Every statistic over many columns is computed in one pass over the table:
+metric values are unpivoted in the scan and aggregated per metric, with
+partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,40 +23,31 @@ PROFILED_TABLES = ["geos_grid", "flux_grid", "world_cities", "point_responses",
 QUANTILE_ACCURACY = 10_000
 
 
-def _unpivot_rows(one_row: DataFrame, names: list[str], fields: list[tuple[str, str]]) -> DataFrame:
-    """Turn a one-row aggregate with columns ``{name}__{field}`` into one row per name."""
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(n).alias("metric"), *[F.col(f"{n}__{f}").alias(f) for f, _ in fields])
-                for n in names
-            ]
-        )
-    ).alias("r")
-    return one_row.select(rows).select(*[F.col(f"r.{c}").cast(t).alias(c) for c, t in [("metric", "string")] + fields])
+def metric_values(frame: DataFrame, metrics: list[str]) -> DataFrame:
+    """(metric, v) rows: every metric value of every row, NaN turned into NULL.
+
+    Grouping these by metric keeps partial aggregation before the shuffle
+    and spreads the final merge over one task per metric, instead of merging
+    every metric's buffers in a single task.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), nan_to_null(m).alias("v")) for m in metrics])
+    return frame.select(F.explode(pairs).alias("r")).select("r.metric", "r.v")
 
 
 def describe_frame(frame: DataFrame, metrics: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each metric, NaN skipped."""
-    aggs = []
-    for m in metrics:
-        v = nan_to_null(m)
-        aggs += [
-            F.count(v).alias(f"{m}__count"),
-            F.avg(v).alias(f"{m}__mean"),
-            F.stddev_samp(v).alias(f"{m}__std"),
-            F.min(v).alias(f"{m}__min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{m}__q"),
-            F.max(v).alias(f"{m}__max"),
-        ]
-    one = frame.agg(*aggs)
-    one = one.select(
-        "*",
-        *[F.col(f"{m}__q")[i].alias(f"{m}__{p}") for m in metrics for i, p in enumerate(("p25", "p50", "p75"))],
+    stats = metric_values(frame, metrics).groupBy("metric").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+        F.max("v").alias("max"),
+    )
+    return stats.select(
+        "metric", "count", "mean", "std", "min",
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
     )
-    fields = [("count", "bigint"), ("mean", "double"), ("std", "double"), ("min", "double"),
-              ("p25", "double"), ("p50", "double"), ("p75", "double"), ("max", "double")]
-    return _unpivot_rows(one, metrics, fields)
 
 
 def describe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,19 +57,11 @@ def describe_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_quantiles_frame(frame: DataFrame, metrics: list[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and approximate quartiles and median (rank error about 1/accuracy) per metric."""
-    aggs = []
-    for m in metrics:
-        v = nan_to_null(m)
-        aggs += [
-            F.count(v).alias(f"{m}__count"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{m}__q"),
-        ]
-    one = frame.agg(*aggs)
-    one = one.select(
-        "*", *[F.col(f"{m}__q")[i].alias(f"{m}__{p}") for m in metrics for i, p in enumerate(("q25", "q50", "q75"))]
+    stats = metric_values(frame, metrics).groupBy("metric").agg(
+        F.count("v").alias("count"),
+        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
-    fields = [("count", "bigint"), ("q25", "double"), ("q50", "double"), ("q75", "double")]
-    return _unpivot_rows(one, metrics, fields)
+    return stats.select("metric", "count", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
 def approx_metric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from heliogrid import schemas
 from heliogrid.functions.calendar import SPAN_END, SPAN_START, day_of, day_range, to_day
 from heliogrid.functions.keys import is_missing
+from heliogrid.operators.sizing import bounded_broadcast
 from heliogrid.plans import sqltext as _sql
 from heliogrid.plans.models import DEFAULT_RADIUS_M, city_models
 from heliogrid.session import prepare, workspace
@@ -22,17 +23,23 @@ COVERAGE_METRICS = schemas.TABLE_METRICS
 def key_duplicates_frame(grid: DataFrame, kind: str) -> DataFrame:
     """Cell-days held by two or more rows: how many copies and how many distinct versions.
 
-    Rows are first reduced to distinct whole rows (grouping treats NaN as equal
-    to NaN and NULL as equal to NULL), so a day landed fifty times shrinks
-    map-side before anything is shuffled on the key.
+    Copies are counted on the key alone, so only three columns are shuffled
+    for the whole table. Whole rows are then compared only for the keys held
+    more than once (the key list is broadcast when it is within the bound);
+    grouping treats NaN as equal to NaN and NULL as equal to NULL, and rows
+    landed many times collapse map-side before they are shuffled.
     """
-    versions = grid.groupBy(*grid.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        versions.groupBy("lon", "lat", "time")
-        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("copies") >= 2)
-        .select(F.lit(kind).alias("kind"), "lon", "lat", "time", "copies", "versions")
+    key = ["lon", "lat", "time"]
+    copies = grid.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    repeated = bounded_broadcast(copies)
+    versions = (
+        grid.join(repeated.select(*key), key)
+        .groupBy(*grid.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
+    return versions.join(repeated, key).select(F.lit(kind).alias("kind"), "lon", "lat", "time", "copies", "versions")
 
 
 def readings_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ are listed and read.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +89,3 @@ def lake_day_counts(spark: SparkSession, lake_root: str, kind: str, start, end)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
-
-def as_date(value) -> dt.date:
-    return to_day(value)

@@ -11,7 +11,6 @@ error unless ``xarray`` is importable on the workers.
 
 from __future__ import annotations
 
-import datetime as dt
 import io
 import re
 import struct

@@ -48,13 +48,12 @@ def parse_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``time`` is the hour key read as given (never shifted for the time
     standard) and ``value`` is NULL where it equals the reply's fill value.
     quarantine: one row per bad reply with its request id and a reason.
-    Extra request columns listed in ``keep`` of :func:`parse_replies_keeping`
-    can be carried along.
     """
     return parse_replies_keeping(replies, [])
 
 
 def parse_replies_keeping(replies: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`parse_replies`, carrying the request columns ``keep`` into the values."""
     p = _parsed(replies).select("*", _reason().alias("_reason"))
     good = p.where(F.col("_reason").isNull())
     values = (

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from heliogrid import schemas
 from heliogrid.plans import jobs
