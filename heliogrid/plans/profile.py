@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from heliogrid import schemas
 from heliogrid.functions.keys import nan_to_null
-from heliogrid.session import prepare
+from heliogrid.session import prepare, workspace
+from heliogrid.sources.store import replace_table
 from heliogrid.sources.tables import read_grid, read_table
 
 # Tables described by the column profile and the type map.
@@ -152,22 +153,26 @@ def conform(frame: DataFrame) -> DataFrame:
 
 
 def type_map_frame(frame: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of a conformed frame: name, 1-based position and warehouse type."""
-    conformed = conform(frame)
+    """One row per column: name, 1-based position and warehouse type."""
     spark = frame.sparkSession
-    rows = [
-        (table_name, f.name, i + 1, warehouse_type(f.name, frame.schema[f.name].dataType))
-        for i, f in enumerate(conformed.schema.fields)
-    ]
+    rows = [(table_name, f.name, i + 1, warehouse_type(f.name, f.dataType)) for i, f in enumerate(frame.schema.fields)]
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, warehouse_type string")
 
 
-def conform_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Map every column of the tables onto the warehouse type set."""
+def conform_types(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Map every column of the tables onto the warehouse type set and write the conformed tables.
+
+    Each table is written with every column cast to its mapped type (text for
+    anything unmapped) under ``{root}/conformed/``; the returned rows list
+    each column's position and warehouse type.
+    """
     prepare(spark)
+    out_dir = f"{workspace(spark, base_dir, root)}/conformed"
     out = None
     for name in PROFILED_TABLES:
-        part = type_map_frame(read_table(spark, base_dir, name), name)
+        table = read_table(spark, base_dir, name)
+        replace_table(conform(table), f"{out_dir}/{name}")
+        part = type_map_frame(table, name)
         out = part if out is None else out.unionByName(part)
     return out
 

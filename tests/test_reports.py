@@ -56,6 +56,15 @@ def test_conform_types_maps_and_casts(spark):
     assert dict(conformed.dtypes)["day"] == "string" and dict(conformed.dtypes)["n"] == "bigint"
 
 
+def test_conform_types_writes_cast_tables(spark, sf001, scratch):
+    rows = {(r["table_name"], r["column_name"]): r for r in profile.conform_types(spark, sf001, root=scratch).collect()}
+    assert rows[("point_responses", "status")]["warehouse_type"] == "INTEGER"
+    assert rows[("geos_grid", "time")]["position"] == 1 and rows[("geos_grid", "time")]["warehouse_type"] == "TIMESTAMP"
+    written = spark.read.parquet(f"{scratch}/conformed/point_responses")
+    assert dict(written.dtypes)["status"] == "bigint"
+    assert written.count() == spark.read.parquet(os.path.join(sf001, "point_responses.parquet")).count()
+
+
 def test_late_days_are_those_landing_after_a_later_day(spark, scratch):
     days = [1, 2, 4, 3, 5, 5, 2]
     rows = [(dt.datetime(2022, 1, d), 0.0, 0.0) for d in days]
