@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from heliogrid import schemas
 from heliogrid.functions.calendar import SPAN_END, SPAN_START, day_range, to_day
 from heliogrid.plans.models import DEFAULT_RADIUS_M, both_models, city_frame, monthly_from_models
+from heliogrid.operators.sizing import cut_lineage
 from heliogrid.plans.quality import run_model_checks
 from heliogrid.session import prepare
 from heliogrid.sources import lake
@@ -35,13 +36,14 @@ log = logging.getLogger(__name__)
 STATUS_SCHEMA = "day date, kind string, status string, rows bigint"
 
 
-def _decode(spark: SparkSession, paths: list[str], source_format: str) -> DataFrame:
+def _decode(spark: SparkSession, paths: list[str], source_format: str, kind: str) -> DataFrame:
+    """Decode source days of a kind with every variable of that kind declared."""
     if source_format == "parquet":
-        return read_parquet_days(spark, paths)
+        return read_parquet_days(spark, paths, schemas.grid_schema(kind))
     if source_format == "netcdf":
         from heliogrid.sources.netcdf import read_netcdf_files
 
-        return read_netcdf_files(spark, paths)
+        return read_netcdf_files(spark, paths, schemas.GRID_VARIABLES[kind])
     raise ValueError(f"unknown source format {source_format!r}")
 
 
@@ -71,22 +73,27 @@ def ingest_to_lake(spark: SparkSession, source_root: str, lake_root: str, start=
                    source_format: str = "parquet") -> DataFrame:
     """Land every available source day of the range, both kinds, into the lake.
 
-    Returns one row per (day, kind) of the range: ``landed`` with the rows in
-    the lake for that day, or ``missing`` with 0 when the source has no file
-    for it yet. Missing days never stop the others.
+    Returns one row per (day, kind) of the range: ``landed`` with the rows
+    written to the lake for that day, or ``missing`` with 0 when the source
+    has no file for it yet. Missing days never stop the others. The decoded
+    days are kept while they are written and counted, so each source file
+    is decoded once.
     """
     prepare(spark)
     manifest = source_manifest(spark, source_root, start, end, source_format)
     paths = _paths_by_kind(manifest)
+    counts = spark.createDataFrame([], "day date, kind string, rows bigint")
     for kind, kind_paths in paths.items():
-        if kind_paths:
-            lake.land(_decode(spark, kind_paths, source_format), lake_root, kind)
-        else:
+        if not kind_paths:
             log.warning("no %s source days in %s..%s", kind, start, end)
-    counts = None
-    for kind in schemas.KINDS:
-        c = lake.lake_day_counts(spark, lake_root, kind, start, end).select("day", F.lit(kind).alias("kind"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
+            continue
+        decoded = _decode(spark, kind_paths, source_format, kind).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lake.land(decoded, lake_root, kind)
+            landed = decoded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+            counts = counts.unionByName(cut_lineage(landed.select("day", F.lit(kind).alias("kind"), "rows")))
+        finally:
+            decoded.unpersist()
     return manifest.join(counts, ["day", "kind"], "left").select(
         "day", "kind",
         F.when(F.col("path").isNotNull(), F.lit("landed")).otherwise(F.lit("missing")).alias("status"),
@@ -153,7 +160,7 @@ def direct_backfill(spark: SparkSession, source_root: str, lake_root: str, table
         pending.setdefault((r["kind"], chunk), []).append((r["day"], r["path"]))
     for (kind, _chunk), entries in sorted(pending.items()):
         days = [d for d, _ in entries]
-        decoded = _decode(spark, [p for _, p in entries], source_format).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = _decode(spark, [p for _, p in entries], source_format, kind).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lake.land(decoded, lake_root, kind)
             table = f"{tables_root}/{kind}_readings"

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from heliogrid import schemas
 from heliogrid.functions.keys import nan_to_null
+from heliogrid.operators.quantiles import exact_quantiles
 from heliogrid.session import prepare, workspace
 from heliogrid.sources.store import replace_table
 from heliogrid.sources.tables import read_grid, read_table
@@ -36,18 +37,27 @@ def metric_values(frame: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def describe_frame(frame: DataFrame, metrics: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of each metric, NaN skipped."""
-    stats = metric_values(frame, metrics).groupBy("metric").agg(
+    """count, mean, sample std, min, interpolated quartiles and max of each metric, NaN skipped.
+
+    The quartiles are exact and computed by distributed order statistics, so
+    no task ever holds all of a metric's distinct values.
+    """
+    long = metric_values(frame, metrics)
+    stats = long.groupBy("metric").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("v").alias("max"),
     )
-    return stats.select(
-        "metric", "count", "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
+    quartiles = exact_quantiles(long, "metric", "v", [0.25, 0.5, 0.75]).groupBy("metric").agg(
+        *[F.max(F.when(F.col("p") == F.lit(p), F.col("quantile"))).alias(name)
+          for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
+    names = frame.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    return names.join(stats, "metric", "left").join(quartiles, "metric", "left").select(
+        "metric", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "std", "min", "p25", "p50", "p75", "max",
     )
 
 

@@ -33,10 +33,12 @@ def list_source_files(spark: SparkSession, source_root: str, kind: str, extensio
     return spark.createDataFrame(found, "kind string, day date, path string")
 
 
-def read_parquet_days(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Flattened rows of Parquet day files, every variable kept (schemas merged)."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("mergeSchema", "true")
-        .parquet(*paths)
-    )
+def read_parquet_days(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
+    """Flattened rows of Parquet day files.
+
+    With a declared ``schema`` no file footer is read up front; without one
+    the files' schemas are merged so that every variable is kept.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", "true")
+    return reader.parquet(*paths)

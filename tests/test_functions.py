@@ -116,3 +116,23 @@ def test_describe_of_an_empty_metric_is_null_but_count(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "m double")
     row = describe_frame(df, ["m"]).first()
     assert row["count"] == 0 and row["mean"] is None and row["p50"] is None and row["std"] is None
+
+
+def test_exact_quantiles_equal_numpy_on_uneven_groups(spark):
+    import random
+
+    import numpy as np
+
+    from heliogrid.operators.quantiles import exact_quantiles
+
+    rng = random.Random(3)
+    rows = [(g, float(rng.randint(0, 30))) for g in ("a", "b") for _ in range(rng.randint(1, 400))]
+    rows += [("c", 5.0), ("d", None)]
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", probs).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+    assert not any(k[0] == "d" for k in got)
