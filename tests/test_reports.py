@@ -148,3 +148,41 @@ def test_time_slice_prunes_month_partitions(spark, scratch):
 def test_point_lookup_filters_reach_the_scan(spark, sf001):
     plan = grid.grid_point_select(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lon), IsNotNull(lat), EqualTo(lon,17.5), EqualTo(lat,44.5)]" in plan
+
+
+def test_point_wkb_of_every_city_equals_packed_doubles(spark, sf001):
+    import struct
+
+    from heliogrid.plans.cities import city_point_wkb
+
+    cities = {r["id"]: (r["lng"], r["lat"]) for r in spark.read.parquet(os.path.join(sf001, "world_cities.parquet")).collect()}
+    rows = city_point_wkb(spark, sf001).collect()
+    assert len(rows) == len(cities)
+    for r in rows:
+        assert bytes(r["wkb"]) == struct.pack("<BIdd", 1, 1, *cities[r["id"]])
+
+
+def test_grid_matrix_cells_equal_a_pandas_pivot(spark, sf001):
+    m = grid.grid_matrix(spark, sf001, variable="T2M", time="2022-07-14").toPandas().set_index("lat")
+    pdf = spark.read.parquet(os.path.join(sf001, "geos_grid.parquet")).toPandas()
+    day = pdf[pdf["time"] == "2022-07-14"]
+    want = day.pivot_table(index="lat", columns="lon", values="T2M", aggfunc="mean")
+    for lon in want.columns:
+        col = str(lon)
+        for lat, v in want[lon].items():
+            got = m.loc[lat, col]
+            assert (np.isnan(v) and (got is None or np.isnan(got))) or got == pytest.approx(v, rel=1e-12)
+
+
+def test_city_pivot_cells_equal_the_model_averages(spark, sf001):
+    from heliogrid.plans import sqltext
+
+    name = "Santa Velmíra"
+    p = views.city_pivot(spark, sf001, cities=[name]).toPandas()
+    _, rows = duck_rows(sf001, f"SELECT time, avg(T2M_CELCIUS) FROM ({sqltext.geos_model_sql()}) m "
+                               f"WHERE city_name = '{name}' GROUP BY time")
+    want = {t.replace(tzinfo=None): v for t, v in rows}
+    got = dict(zip(p["time"], p[name]))
+    assert len(got) == len(want)
+    for t, v in want.items():
+        assert (v is None and np.isnan(got[t])) or got[t] == pytest.approx(v, abs=1e-9)
