@@ -1,6 +1,6 @@
 """Downloading daily source files, in executor tasks.
 
-The driver builds only the manifest of (day, kind, url) from a URL template;
+Spark's driver builds only the manifest of (day, kind, url) from a URL template;
 tasks fetch the files in parallel, each with a connect and a read timeout,
 follow redirects, and write what they get under a destination folder. A day
 the source does not have yet (any non-200 reply) is reported, never fatal.

@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the input tables and compare results as multisets."""
+"""Run plain-SQL statements on DuckDB over the input tables and compare results as multisets."""
 
 from __future__ import annotations
 
