@@ -325,16 +325,7 @@ CITY_FLUX_MODEL_SQL = _sql.flux_model_sql()
 CITY_GEOS_MODEL_SQL = _sql.geos_model_sql()
 CITY_TIME_JOIN_SQL = _sql.city_time_join_sql()
 
-CITY_MONTHLY_AGG_SQL = f"""
-WITH j AS ({_sql.city_time_join_sql()})
-SELECT city_name, strftime(time, '%B') AS month_name, min(country) AS country,
-       avg(T2M_CELCIUS) AS monthly_average_temperature,
-       avg(WS2M) AS monthly_average_windspeed,
-       avg(PRECTOTCORR) AS monthly_average_precipitations,
-       avg(ALLSKY_SFC_LW_DWN) AS mothly_average_termal_irradiance_lw,
-       avg(ALLSKY_SFC_SW_DWN) AS mothly_average_termal_irradiance_sw
-FROM j GROUP BY 1, 2
-"""
+CITY_MONTHLY_AGG_SQL = _sql.city_monthly_agg_sql()
 
 MONTHLY_BY_CITY_YEAR_SQL = f"""
 WITH j AS ({_sql.city_time_join_sql()})

@@ -71,3 +71,16 @@ SELECT g.city_id, g.city_name, g.country, g.time, g.GEO_ID AS geos_key, f.GEO_ID
        g.T2M_CELCIUS, g.WS2M, g.PRECTOTCORR, f.ALLSKY_SFC_LW_DWN, f.ALLSKY_SFC_SW_DWN
 FROM g JOIN f ON g.city_id = f.city_id AND g.time = f.time
 """
+
+
+def city_monthly_agg_sql(radius: float = 50000.0) -> str:
+    return f"""
+WITH j AS ({city_time_join_sql(radius)})
+SELECT city_name, strftime(time, '%B') AS month_name, min(country) AS country,
+       avg(T2M_CELCIUS) AS monthly_average_temperature,
+       avg(WS2M) AS monthly_average_windspeed,
+       avg(PRECTOTCORR) AS monthly_average_precipitations,
+       avg(ALLSKY_SFC_LW_DWN) AS mothly_average_termal_irradiance_lw,
+       avg(ALLSKY_SFC_SW_DWN) AS mothly_average_termal_irradiance_sw
+FROM j GROUP BY 1, 2
+"""

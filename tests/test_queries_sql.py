@@ -69,11 +69,17 @@ def test_query_matches_sql_on_dirty_tables(spark, data_root, name, query, sql):
     assert_same(query(spark, base), base, sql)
 
 
-@pytest.mark.parametrize("radius", [0.0, 70_000.0, 250_000.0])
+@pytest.mark.parametrize("radius", [0.0, 70_000.0])
 def test_models_at_other_radii(spark, sf001, radius):
     assert_same(models.city_time_join(spark, sf001, radius=radius), sf001, sqltext.city_time_join_sql(radius))
 
 
+@pytest.mark.parametrize("radius", [70_000.0, 250_000.0])
+def test_monthly_model_at_other_radii(spark, sf001, scratch, radius):
+    got = models.city_monthly_agg(spark, sf001, radius=radius, root=scratch)
+    assert_same(got, sf001, sqltext.city_monthly_agg_sql(radius))
+
+
 def test_streaming_city_daily_final_table(spark, sf001, scratch):
     assert_same(city_tables.streaming_city_daily(spark, sf001, root=scratch), sf001, city_tables.STREAMING_CITY_DAILY_SQL)
 
