@@ -57,13 +57,18 @@ def test_query_matches_sql(spark, sf001, name, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
-DIRTY = ["city_monthly_agg", "nearest_join", "closest_zone", "readings_key_duplicates", "daily_coverage",
-         "point_json_scan", "describe_metrics", "shared_cell_city_groups"]
+DIRTY = ["radius_join", "city_time_join", "city_monthly_agg", "monthly_by_city_year", "uncovered_cities",
+         "shared_grid_points", "nearest_join", "closest_point", "closest_zone", "readings_key_duplicates",
+         "dedupe_readings", "daily_coverage", "missing_days", "grid_dimensions", "point_json_scan",
+         "point_daily_means", "describe_metrics", "shared_cell_city_groups", "city_daily_summary"]
 
 
-@pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in DIRTY], ids=DIRTY)
+DIRTY_CASES = [c for c in CASES if c[0] in DIRTY]
+
+
+@pytest.mark.parametrize("name,query,sql", DIRTY_CASES, ids=[c[0] for c in DIRTY_CASES])
 def test_query_matches_sql_on_dirty_tables(spark, data_root, name, query, sql):
-    base = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    base = os.path.join(data_root, "odd")
     if not os.path.isdir(base):
         pytest.skip("no dirty copy of the tables")
     assert_same(query(spark, base), base, sql)
