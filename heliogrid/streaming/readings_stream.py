@@ -10,14 +10,31 @@ a later batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliogrid import schemas
+from heliogrid.sources import lake
 from heliogrid.session import prepare, workspace
 from heliogrid.sources.readings import read_readings, readings_rows
 from heliogrid.streaming.common import file_stream
 
 
+def lake_stream(spark: SparkSession, lake_root: str, kind: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of one kind as they land in the lake (``kind=/year=/month=/day=`` folders), as a stream.
+
+    The stream watches the whole lake (file streams discover partition
+    folders from the root) and keeps the rows of ``kind``. Every variable of
+    the kind is declared, so days landed later are picked up without schema
+    inference.
+    """
+    schema = lake.lake_schema(kind, schemas.GRID_VARIABLES[schemas.check_kind(kind)])
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return reader.parquet(lake_root).where(F.col("kind") == F.lit(kind))
+
+
 def start_readings_load(landed: DataFrame, kind: str, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start streaming landed rows of a kind into its month-partitioned readings table."""

@@ -93,3 +93,21 @@ def test_point_stream_quarantines_and_restarts_cleanly(spark, scratch):
     assert v.count() == 2
     q = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{out}/streams/point_quarantine").collect()}
     assert q == {2: "invalid json", 3: "status 429", 4: "empty body"}
+
+
+def test_lake_days_stream_into_the_readings_table_once(spark, scratch):
+    from heliogrid.sources import lake
+    from heliogrid.sources.readings import read_readings
+
+    lake_root, table, ckpt = f"{scratch}/lake", f"{scratch}/geos_readings", f"{scratch}/ckpt"
+    lake.land(spark.createDataFrame([_geos(2, 0.0, 1.0), _geos(2, 0.5, 1.0)], GEOS_DDL), lake_root, schemas.GEOS)
+    readings_stream.start_readings_load(readings_stream.lake_stream(spark, lake_root, schemas.GEOS), schemas.GEOS,
+                                        table, ckpt).awaitTermination()
+    assert read_readings(spark, table, schemas.GEOS).count() == 2
+    # a late day lands after the first load; only its rows are added
+    lake.land(spark.createDataFrame([_geos(1, 0.0, 3.0)], GEOS_DDL), lake_root, schemas.GEOS)
+    for _ in range(2):
+        readings_stream.start_readings_load(readings_stream.lake_stream(spark, lake_root, schemas.GEOS), schemas.GEOS,
+                                            table, ckpt).awaitTermination()
+    rows = read_readings(spark, table, schemas.GEOS).collect()
+    assert sorted(r["time"].day for r in rows) == [1, 2, 2]
