@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import io
+import logging
 import os
 import sys
 import zipfile
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Name of the folder, under the warehouse, that holds this package's tables.
 DEFAULT_FOLDER = "heliogrid"
 
@@ -63,15 +66,18 @@ def ship_code(spark: SparkSession, package: str) -> None:
     digest = hashlib.sha1(data).hexdigest()[:16]
     target = workspace(spark) + f"/_code/{package}-{digest}.zip"
     jvm = sc._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(target)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        out = fs.create(hpath, True)
-        try:
-            out.write(bytearray(data))
-        finally:
-            out.close()
-    sc.addPyFile(hpath.toString())
+    try:
+        hpath = jvm.org.apache.hadoop.fs.Path(target)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            out = fs.create(hpath, True)
+            try:
+                out.write(bytearray(data))
+            finally:
+                out.close()
+        sc.addPyFile(hpath.toString())
+    except Exception as exc:  # the package may already be installed on the workers
+        log.warning("could not ship %s to the executors (%s); tasks will import the installed copy", package, exc)
     _SHIPPED.add(key)
 
 
