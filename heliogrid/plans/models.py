@@ -93,12 +93,19 @@ def city_attributes(cities_f: DataFrame) -> DataFrame:
 
 def _model_join(cities_f: DataFrame, readings: DataFrame, radius_m: float, pairs: DataFrame | None,
                 attrs: DataFrame | None) -> DataFrame:
-    """Readings joined to every city within the radius, with the city attributes."""
+    """Readings joined to every city within the radius, with the city attributes and ``GEO_ID``.
+
+    The reading key depends on the reading only, so it is computed once per
+    reading, after a semi-join has kept the readings at paired points and
+    before the fan-out to the cities sharing a point.
+    """
     if pairs is None:
         pairs = kind_pairs(cities_f, {"_": readings}, radius_m)["_"]
     if attrs is None:
         attrs = city_attributes(cities_f)
-    return readings.join(pairs, ["lon", "lat"]).join(attrs, "city_id")
+    paired_points = bounded_broadcast(pairs.select("lon", "lat").distinct(), materialize=False)
+    keyed = readings.join(paired_points, ["lon", "lat"], "left_semi").select("*", reading_key().alias("GEO_ID"))
+    return keyed.join(pairs, ["lon", "lat"]).join(attrs, "city_id")
 
 
 def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
@@ -107,7 +114,7 @@ def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEF
     j = _model_join(cities_f, flux, radius_m, pairs, attrs)
     return j.select(
         *CITY_COLUMNS,
-        reading_key().alias("GEO_ID"),
+        "GEO_ID",
         "time",
         *[nan_to_null(m).alias(m) for m in FLUX_MODEL_METRICS],
         geog_point("lon", "lat").alias("metric_coords"),
@@ -120,7 +127,7 @@ def geos_model_frame(cities_f: DataFrame, geos: DataFrame, radius_m: float = DEF
     j = _model_join(cities_f, geos, radius_m, pairs, attrs)
     return j.select(
         *CITY_COLUMNS,
-        reading_key().alias("GEO_ID"),
+        "GEO_ID",
         "time",
         kelvin_to_celsius(nan_to_null("T2M")).alias("T2M_CELCIUS"),
         kelvin_to_celsius(nan_to_null("T10M")).alias("T10M_CELCIUS"),
