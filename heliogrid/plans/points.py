@@ -28,10 +28,13 @@ def daily_means_frame(values: DataFrame) -> DataFrame:
     """Daily means per location, parameter and time standard from hourly values.
 
     An hour returned by several requests counts once, with the value of the
-    request with the largest id. ``hours`` counts hours with a value.
+    request with the largest id (NULL if that request's value is missing);
+    ``max_by`` keeps this a hash aggregation with map-side partial results,
+    so a location asked for very often does not gather in one task.
+    ``hours`` counts hours with a value.
     """
     hourly = values.groupBy("lat", "lon", "parameter", "time_standard", "time").agg(
-        F.max(F.struct("request_id", "value"))["value"].alias("value")
+        F.max_by("value", "request_id").alias("value")
     )
     return hourly.groupBy("lat", "lon", "parameter", "time_standard", F.to_date("time").alias("day")).agg(
         F.count("value").alias("hours"),
