@@ -130,9 +130,14 @@ def late_days_frame(grid: DataFrame, kind: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    per_day = landed.groupBy("day").agg(
+    # numeric aggregates per (file, day) first (a hash aggregation over every row),
+    # then the earliest landing per day over that small table
+    per_file = landed.groupBy("_path", "_mtime", "day").agg(
+        F.min("_row").alias("_row"), F.count(F.lit(1)).alias("rows")
+    )
+    per_day = per_file.groupBy("day").agg(
         F.min(F.struct("_mtime", "_path", "_row")).alias("first_landed"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
     )
     w = Window.orderBy("first_landed")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
