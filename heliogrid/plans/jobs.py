@@ -48,13 +48,12 @@ _EXTENSIONS = {"parquet": "parquet", "netcdf": "nc"}
 
 def source_manifest(spark: SparkSession, source_root: str, start, end, source_format: str = "parquet") -> DataFrame:
     """(day, kind, path) for every day of the range and both kinds; path NULL where no file exists."""
-    days = day_range(spark, start, end)
-    kinds = spark.createDataFrame([(k,) for k in schemas.KINDS], "kind string")
+    slots = day_range(spark, start, end).select("day", F.explode(F.array(*[F.lit(k) for k in schemas.KINDS])).alias("kind"))
     files = None
     for kind in schemas.KINDS:
         f = list_source_files(spark, source_root, kind, _EXTENSIONS[source_format])
         files = f if files is None else files.unionByName(f)
-    return days.crossJoin(F.broadcast(kinds)).join(files, ["kind", "day"], "left").select("day", "kind", "path")
+    return slots.join(files, ["kind", "day"], "left").select("day", "kind", "path")
 
 
 def _paths_by_kind(manifest: DataFrame) -> dict[str, list[str]]:
