@@ -13,10 +13,13 @@ from heliogrid.operators.radius import bucket_side
 from heliogrid.operators.sizing import bounded_broadcast
 
 
+STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, so state larger than memory spills to local disk."""
     spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
+        STATE_STORE_PROVIDER_KEY,
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
 
