@@ -186,3 +186,12 @@ def test_city_pivot_cells_equal_the_model_averages(spark, sf001):
     assert len(got) == len(want)
     for t, v in want.items():
         assert (v is None and np.isnan(got[t])) or got[t] == pytest.approx(v, abs=1e-9)
+
+
+def test_command_line_runs_a_job_and_saves_its_rows(spark, sf0001, scratch):
+    from heliogrid.__main__ import main
+
+    out = os.path.join(scratch, "monthly")
+    main(["city_monthly_agg", sf0001, "--out", out, "--params", '{"radius": 70000, "root": "%s"}' % scratch])
+    saved = spark.read.parquet(out)
+    assert saved.columns[:2] == ["city_name", "month_name"] and saved.count() > 0
