@@ -95,17 +95,15 @@ def _model_join(cities_f: DataFrame, readings: DataFrame, radius_m: float, pairs
                 attrs: DataFrame | None) -> DataFrame:
     """Readings joined to every city within the radius, with the city attributes and ``GEO_ID``.
 
-    The reading key depends on the reading only, so it is computed once per
-    reading, after a semi-join has kept the readings at paired points and
-    before the fan-out to the cities sharing a point.
+    Both joins are broadcast-hash joins of the readings scan, so the readings
+    are never shuffled.
     """
     if pairs is None:
         pairs = kind_pairs(cities_f, {"_": readings}, radius_m)["_"]
     if attrs is None:
         attrs = city_attributes(cities_f)
-    paired_points = bounded_broadcast(pairs.select("lon", "lat").distinct(), materialize=False)
-    keyed = readings.join(paired_points, ["lon", "lat"], "left_semi").select("*", reading_key().alias("GEO_ID"))
-    return keyed.join(pairs, ["lon", "lat"]).join(attrs, "city_id")
+    joined = readings.join(pairs, ["lon", "lat"]).join(attrs, "city_id")
+    return joined.select("*", reading_key().alias("GEO_ID"))
 
 
 def flux_model_frame(cities_f: DataFrame, flux: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
