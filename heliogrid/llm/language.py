@@ -38,7 +38,7 @@ LONGEST = 7
 # Long words are scored in stretches of this many bytes.
 STRETCH = 40
 # Documents per language that the probabilities are learned from, at most.
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 800
 ROUNDS = 3
 UNKNOWN = "und"
 # Lowest score with which a document counts as written in its predicted language.
@@ -72,7 +72,7 @@ class Lattice:
         data = np.frombuffer(b"".join(s for _, s in stretches), np.uint8).astype(np.int64)
         begins = np.cumsum(self.lengths) - self.lengths
         place = np.arange(len(data)) - np.repeat(begins, self.lengths)
-        found = np.full((LONGEST, len(data)), -1, np.int64)
+        found = np.full((LONGEST, len(data)), -1, np.int32)
         code = np.zeros(len(data), np.int64)
         for k in range(LONGEST):
             code[k:] |= data[: len(data) - k] << (8 * k)

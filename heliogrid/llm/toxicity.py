@@ -33,15 +33,15 @@ CHANCE = 3.0
 TOXIC_SCORE = 0.7
 
 
-def fit_words(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -> dict[bytes, float]:
+def fit_words(words: list[bytes], counts: np.ndarray, totals: np.ndarray) -> dict[bytes, float]:
     """Log ratio of the toxic and the ordinary probability of each word for which it is large.
 
-    ``toxic`` and ``ordinary`` count the different words before each word in the texts of a class.
+    ``counts`` has the number of different words before each word in toxic and in ordinary texts, for all words
+    that aren't rare in both; ``totals`` has the sums over all words.
     """
-    shared = (toxic + ordinary) / max(1.0, (toxic + ordinary).sum())
+    shared = counts.sum(axis=0) / totals.sum()
     logs = []
-    for n in (toxic, ordinary):
-        total = max(1.0, n.sum())
+    for n, total in zip(counts, totals, strict=True):
         known = n > RARE
         own = np.where(known, (n - DISCOUNT) / total, 0.0)
         freed = (1 - own.sum()) / max(1e-9, 1 - shared[known].sum())
@@ -100,11 +100,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_ROW
     chosen = labelled_sample(labels.select("doc_id", F.col("toxic").cast("int")), "toxic", per_class)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(3)) == 0
-    counts = words_before(sample.where(~for_curve)).toPandas()
-    toxic, ordinary = counts["toxic"].to_numpy(float), counts["ordinary"].to_numpy(float)
-    if not (toxic.any() and ordinary.any()):
+    counts = cut_lineage(words_before(sample.where(~for_curve)))
+    totals = np.array(counts.agg(F.sum("toxic"), F.sum("ordinary")).first(), float)
+    if not np.all(totals > 0):
         return ToxicityModel({})
-    model = ToxicityModel(fit_words([w.encode() for w in counts["word"]], toxic, ordinary))
+    usual = counts.where((F.col("toxic") > RARE) | (F.col("ordinary") > RARE)).toPandas()
+    model = ToxicityModel(fit_words(
+        [w.encode() for w in usual["word"]], usual[["toxic", "ordinary"]].to_numpy(float).T, totals))
     known = score_texts(
         sample.where(for_curve), "mean double", lambda: lambda column: [model.mean(column)], keep=("toxic",)
     ).toPandas()
