@@ -74,7 +74,7 @@ class Lattice:
         place = np.arange(len(data)) - np.repeat(begins, self.lengths)
         found = np.full((LONGEST, len(data)), -1, np.int32)
         code = np.zeros(len(data), np.int64)
-        for k in range(LONGEST):
+        for k in range(min(LONGEST, len(data))):
             code[k:] |= data[: len(data) - k] << (8 * k)
             inside = np.flatnonzero(place >= k)
             found[k, inside] = index.get_indexer(code[inside] | (k + 1) << (8 * (k + 1)))

@@ -25,6 +25,7 @@ from heliogrid.sources.tables import read_table
 GRAM_BYTES = 3
 GRAM_BITS = 16
 MICRO = 1_000_000
+CORPUS_SHARE = 0.001
 
 # Trusted documents that the target multinomial is counted on, at most.
 TRUSTED_ROWS = 20_000
@@ -85,10 +86,11 @@ def fit_likeness(docs: DataFrame, trusted_ids: DataFrame) -> LikenessModel:
     counts[:, totals["gram"].to_numpy(np.int64)] = totals[["n", "n_trusted"]].to_numpy(float).T
     if not counts[1].sum():
         return LikenessModel(np.zeros(size, np.int64))
-    corpus = (counts[0] + 1) / (counts[0].sum() + size)
-    # the corpus stands in for n-grams that the trusted texts are too few to show
-    target = (counts[1] + corpus * size) / (counts[1].sum() + size)
-    return LikenessModel(np.rint(np.log(target / corpus) * MICRO).astype(np.int64))
+    corpus = counts[0] / counts[0].sum()
+    # a small share of the corpus in the target bounds the ratio of n-grams that the trusted texts are too few to show
+    target = (1 - CORPUS_SHARE) * counts[1] / counts[1].sum() + CORPUS_SHARE * corpus
+    ratios = np.log(np.divide(target, corpus, out=np.ones(size), where=corpus > 0))
+    return LikenessModel(np.rint(ratios * MICRO).astype(np.int64))
 
 
 def repeated_words(words: list[bytes]) -> int:

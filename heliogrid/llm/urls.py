@@ -49,6 +49,8 @@ UNWANTED_PATHS = "/free-casino-bonus /cheap-pills/buy /adult/xxx /win-money-now
 
 GRAM_SIZES = (3, 4, 5)
 GRAM_BITS = 16
+# Constant of the regression: an address without known n-grams is more likely wanted.
+CONSTANT = -1.0
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -89,27 +91,26 @@ def address_features(address: bytes) -> np.ndarray:
                                     or [np.zeros(0, np.int64)]))
 
 
-def fit_addresses(rows: list[tuple[str, str, int]], rounds: int = 300, rate: float = 0.5,
-                  decay: float = 1e-3) -> np.ndarray:
-    """Weights of the n-grams (the last one is the constant), by full gradient steps."""
+def fit_addresses(rows: list[tuple[str, str, int]], rounds: int = 1000, rate: float = 0.5,
+                  decay: float = 1e-4) -> np.ndarray:
+    """Weights of the n-grams, by full gradient steps."""
     features = [address_features(f"{host} {path}".encode()) for host, path, _ in rows]
     labels = np.array([label for *_, label in rows], float)
     lengths = np.array([len(f) for f in features])
     grams, owner = np.concatenate(features), np.repeat(np.arange(len(rows)), lengths)
     scale = 1 / np.sqrt(lengths)
-    weights = np.zeros((1 << GRAM_BITS) + 1)
+    weights = np.zeros(1 << GRAM_BITS)
     for _ in range(rounds):
-        sums = np.bincount(owner, weights[grams], len(rows)) * scale + weights[-1]
+        sums = np.bincount(owner, weights[grams], len(rows)) * scale + CONSTANT
         wrong = (1 / (1 + np.exp(-sums)) - labels) / len(rows)
         step = np.bincount(grams, (wrong * scale)[owner], len(weights)) + decay * weights
-        step[-1] = wrong.sum()
         weights -= rate * len(rows) ** 0.5 * step
     return weights
 
 
 def unwanted_probability(address: bytes, weights: np.ndarray) -> float:
     grams = address_features(address)
-    return float(1 / (1 + np.exp(-(weights[grams].sum() / max(1, len(grams)) ** 0.5 + weights[-1]))))
+    return float(1 / (1 + np.exp(-(weights[grams].sum() / max(1, len(grams)) ** 0.5 + CONSTANT))))
 
 
 def judge_addresses(pages: DataFrame, weights: np.ndarray, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
