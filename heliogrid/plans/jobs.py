@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +31,15 @@ from heliogrid.sources.tables import read_cities, read_grid
 
 log = logging.getLogger(__name__)
 
-def _decode(spark: SparkSession, paths: list[str], source_format: str, kind: str) -> DataFrame:
-    """Decode source days of a kind with every variable of that kind declared."""
+
+def _decode(spark: SparkSession, paths: list[str], source_format: str) -> DataFrame:
+    """Decode source days with every variable that their files hold."""
     if source_format == "parquet":
-        return read_parquet_days(spark, paths, schemas.grid_schema(kind))
+        return read_parquet_days(spark, paths)
     if source_format == "netcdf":
         from heliogrid.sources.netcdf import read_netcdf_files
 
-        return read_netcdf_files(spark, paths, schemas.GRID_VARIABLES[kind])
+        return read_netcdf_files(spark, paths)
     raise ValueError(f"unknown source format {source_format!r}")
 
 
@@ -47,20 +47,21 @@ _EXTENSIONS = {"parquet": "parquet", "netcdf": "nc"}
 
 
 def source_manifest(spark: SparkSession, source_root: str, start, end, source_format: str = "parquet") -> DataFrame:
-    """(day, kind, path) for every day of the range and both kinds; path NULL where no file exists."""
+    """(day, kind, paths) for every day of the range and both kinds; paths is NULL where no file exists."""
     slots = day_range(spark, start, end).select("day", F.explode(F.array(*[F.lit(k) for k in schemas.KINDS])).alias("kind"))
     files = None
     for kind in schemas.KINDS:
         f = list_source_files(spark, source_root, kind, _EXTENSIONS[source_format])
         files = f if files is None else files.unionByName(f)
-    return slots.join(files, ["kind", "day"], "left").select("day", "kind", "path")
+    files = files.groupBy("kind", "day").agg(F.array_sort(F.collect_list("path")).alias("paths"))
+    return slots.join(files, ["kind", "day"], "left").select("day", "kind", "paths")
 
 
 def _paths_by_kind(manifest: DataFrame) -> dict[str, list[str]]:
-    """Existing source paths per kind; the list is bounded by the days of the range."""
+    """Existing source paths per kind; the list is bounded by the files of the range."""
     out: dict[str, list[str]] = {k: [] for k in schemas.KINDS}
-    for r in manifest.where(F.col("path").isNotNull()).select("kind", "path").collect():
-        out[r["kind"]].append(r["path"])
+    for r in manifest.where(F.col("paths").isNotNull()).select("kind", "paths").collect():
+        out[r["kind"]] += r["paths"]
     return out
 
 
@@ -70,9 +71,8 @@ def ingest_to_lake(spark: SparkSession, source_root: str, lake_root: str, start=
 
     Returns one row per (day, kind) of the range: ``landed`` with the rows
     written to the lake for that day, or ``missing`` with 0 when the source
-    has no file for it yet. Missing days never stop the others. The decoded
-    days are kept while they are written and counted, so each source file
-    is decoded once.
+    has no file for it yet. Missing days never stop the others. Rows are counted
+    in the lake after the write, so each source file is decoded once.
     """
     prepare(spark)
     manifest = source_manifest(spark, source_root, start, end, source_format)
@@ -82,17 +82,13 @@ def ingest_to_lake(spark: SparkSession, source_root: str, lake_root: str, start=
         if not kind_paths:
             log.warning("no %s source days in %s..%s", kind, start, end)
             continue
-        decoded = _decode(spark, kind_paths, source_format, kind).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            lake.land(decoded, lake_root, kind)
-            landed = decoded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-            counts = counts.unionByName(cut_lineage(landed.select("day", F.lit(kind).alias("kind"), "rows")))
-        finally:
-            decoded.unpersist()
+        lake.land(_decode(spark, kind_paths, source_format), lake_root, kind)
+        landed = lake.lake_day_counts(spark, lake_root, kind, start, end)
+        counts = counts.unionByName(cut_lineage(landed.select("day", F.lit(kind).alias("kind"), "rows")))
     return manifest.join(counts, ["day", "kind"], "left").select(
         "day", "kind",
-        F.when(F.col("path").isNotNull(), F.lit("landed")).otherwise(F.lit("missing")).alias("status"),
-        F.when(F.col("path").isNotNull(), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
+        F.when(F.col("paths").isNotNull(), F.lit("landed")).otherwise(F.lit("missing")).alias("status"),
+        F.when(F.col("paths").isNotNull(), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows"),
     )
 
 
@@ -136,9 +132,8 @@ def direct_backfill(spark: SparkSession, source_root: str, lake_root: str, table
     """Backfill a range in one pass: decode each source day once, land it and load it.
 
     Days are processed in chunks of ``months_per_chunk`` calendar months. A
-    chunk's decoded rows are kept for its lake write and its readings load,
-    which replaces exactly those days, so a chunk interrupted half-way is
-    redone without duplicates.
+    chunk is written to the lake and loaded from there, which replaces exactly
+    those days, so a chunk interrupted half-way is redone without duplicates.
     Finished days are recorded under ``{tables_root}/backfill_progress`` and
     skipped by a restart. Returns one row per (day, kind) of the range.
     """
@@ -147,43 +142,42 @@ def direct_backfill(spark: SparkSession, source_root: str, lake_root: str, table
     manifest = source_manifest(spark, source_root, start, end, source_format)
     done = read_table_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col("status") == "loaded")
     done_keys = {(r["day"], r["kind"]) for r in done.select("day", "kind").distinct().collect()}
-    pending: dict[tuple[str, int], list[tuple[dt.date, str]]] = {}
-    for r in manifest.where(F.col("path").isNotNull()).collect():
+    pending: dict[tuple[str, int], list[tuple[dt.date, list[str]]]] = {}
+    for r in manifest.where(F.col("paths").isNotNull()).collect():
         if (r["day"], r["kind"]) in done_keys:
             continue
         chunk = (r["day"].year * 12 + r["day"].month - 1) // max(int(months_per_chunk), 1)
-        pending.setdefault((r["kind"], chunk), []).append((r["day"], r["path"]))
+        pending.setdefault((r["kind"], chunk), []).append((r["day"], r["paths"]))
     for (kind, _chunk), entries in sorted(pending.items()):
         days = [d for d, _ in entries]
-        decoded = _decode(spark, [p for _, p in entries], source_format, kind).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            lake.land(decoded, lake_root, kind)
-            table = f"{tables_root}/{kind}_readings"
-            loaded = replace_days(spark, decoded, table, kind, days, f"{tables_root}/_staging")
-            lake_counts = decoded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("lake_rows"))
-            table_counts = loaded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("table_rows"))
-            finished = (
-                spark.createDataFrame([(d,) for d in days], "day date")
-                .join(lake_counts, "day", "left")
-                .join(table_counts, "day", "left")
-                .select(
-                    "day", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
-                    F.coalesce("lake_rows", F.lit(0)).cast("long").alias("lake_rows"),
-                    F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows"),
-                )
+        lake.land(_decode(spark, [p for _, paths in entries for p in paths], source_format), lake_root, kind)
+        landed = lake.read_lake(spark, lake_root, kind, min(days), max(days), schemas.TABLE_METRICS[kind]).where(
+            F.make_date("year", "month", "day").isin(days)
+        )
+        table = f"{tables_root}/{kind}_readings"
+        loaded = replace_days(spark, landed, table, kind, days, f"{tables_root}/_staging")
+        lake_counts = landed.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("lake_rows"))
+        table_counts = loaded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("table_rows"))
+        finished = (
+            spark.createDataFrame([(d,) for d in days], "day date")
+            .join(lake_counts, "day", "left")
+            .join(table_counts, "day", "left")
+            .select(
+                "day", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
+                F.coalesce("lake_rows", F.lit(0)).cast("long").alias("lake_rows"),
+                F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows"),
             )
-            finished.write.mode("append").parquet(progress_path)
-        finally:
-            decoded.unpersist()
+        )
+        finished.write.mode("append").parquet(progress_path)
     recorded = read_table_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col("status") == "loaded")
     recorded = recorded.groupBy("day", "kind").agg(
         F.max("lake_rows").alias("lake_rows"), F.max("table_rows").alias("table_rows")
     )
     return manifest.join(recorded, ["day", "kind"], "left").select(
         "day", "kind",
-        F.when(F.col("path").isNotNull(), F.lit("loaded")).otherwise(F.lit("missing")).alias("status"),
-        F.when(F.col("path").isNotNull(), F.coalesce("lake_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lake_rows"),
-        F.when(F.col("path").isNotNull(), F.coalesce("table_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("table_rows"),
+        F.when(F.col("paths").isNotNull(), F.lit("loaded")).otherwise(F.lit("missing")).alias("status"),
+        F.when(F.col("paths").isNotNull(), F.coalesce("lake_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("lake_rows"),
+        F.when(F.col("paths").isNotNull(), F.coalesce("table_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("table_rows"),
     )
 
 

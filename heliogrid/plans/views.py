@@ -137,23 +137,16 @@ def city_daily_summary(spark: SparkSession, base_dir: str, radius: float = DEFAU
     return replace_table(city_daily_frame(geos, flux), f"{workspace(spark, base_dir, root)}/city_daily_summary")
 
 
-# Number of cities a pivot shows when none are named: the most populous ones.
-DEFAULT_PIVOT_CITIES = 10
-
-
 def city_pivot(spark: SparkSession, base_dir: str, metric: str = "T2M_CELCIUS", cities: list[str] | None = None,
                radius: float = DEFAULT_RADIUS_M) -> DataFrame:
     """Rows are times, columns are chosen city names, cells the average of one geos-model metric.
 
-    Without a list, the dashboard's default applies: the names of the most
-    populous cities (largest population first, ties by id).
+    Cities of the same name share a column. Without a list, the dashboard's
+    default city is shown.
     """
     prepare(spark)
-    all_cities = read_cities(spark, base_dir)
-    if cities is None:
-        top = all_cities.orderBy(F.desc_nulls_last("population"), "id").limit(DEFAULT_PIVOT_CITIES)
-        cities = sorted({r["city"] for r in top.select("city").collect()})
-    cities_f = city_frame(all_cities).where(F.col("city_name").isin(list(cities)))
+    cities = cities or [DEFAULT_CITY_NAME]
+    cities_f = city_frame(read_cities(spark, base_dir)).where(F.col("city_name").isin(list(cities)))
     model = geos_model_frame(cities_f, read_grid(spark, base_dir, schemas.GEOS), radius)
     return model.groupBy("time").pivot("city_name", list(cities)).agg(F.avg(metric)).orderBy("time")
 

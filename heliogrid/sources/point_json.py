@@ -19,7 +19,9 @@ VALUES_COLUMNS = ["request_id", "lat", "lon", "parameter", "time", "value"]
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
-    doc = F.try_parse_json(F.col("body"))
+    # as the only element of a list, so that text after the reply's object makes it invalid
+    doc = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    doc = F.when(F.size(F.try_variant_get(doc, "$", "array<variant>")) == 1, F.try_variant_get(doc, "$[0]", "variant"))
     return replies.select(
         "*",
         doc.alias("_doc"),
@@ -32,6 +34,12 @@ def _parsed(replies: DataFrame) -> DataFrame:
     )
 
 
+def _unreadable_hours() -> Column:
+    """Whether any hour key of the reply cannot be read; such hours give no values."""
+    hours = F.flatten(F.transform(F.map_values("_series"), F.map_keys))
+    return F.exists(hours, lambda k: F.try_to_timestamp(k, F.lit("yyyyMMddHH")).isNull())
+
+
 def _reason() -> Column:
     return (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.concat(F.lit("status "), F.col("status").cast("string")))
@@ -47,7 +55,8 @@ def parse_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     values: one row per request, parameter and hour of every good reply;
     ``time`` is the hour key read as given (never shifted for the time
     standard) and ``value`` is NULL where it equals the reply's fill value.
-    quarantine: one row per bad reply with its request id and a reason.
+    quarantine: one row per bad reply with its request id and a reason, and one
+    for each good reply that holds unreadable hours besides its values.
     """
     return parse_replies_keeping(replies, [])
 
@@ -69,7 +78,8 @@ def parse_replies_keeping(replies: DataFrame, keep: list[str]) -> tuple[DataFram
         )
         .where(F.col("time").isNotNull())
     )
-    quarantine = p.where(F.col("_reason").isNotNull()).select(
-        "request_id", "status", F.col("_reason").alias("reason")
-    )
+    quarantine = p.select(
+        "request_id", "status",
+        F.coalesce("_reason", F.when(_unreadable_hours(), F.lit("unreadable hour"))).alias("reason"),
+    ).where(F.col("reason").isNotNull())
     return values, quarantine

@@ -162,3 +162,15 @@ def test_daily_refresh_tolerates_a_lagging_kind(spark, scratch, sf0001):
     again = jobs.daily_refresh(spark, src, f"{scratch}/lake", f"{scratch}/tables", cities, run_date="2022-01-03")
     assert {r["kind"]: r["rows"] for r in again.collect()} == {"geos": 4, "flux": 0}
     assert os.path.isdir(f"{scratch}/tables/city_monthly_agg")
+
+
+def test_a_day_in_several_files_with_a_further_variable_lands_once_and_whole(spark, scratch):
+    day = dt.date(2022, 1, 2)
+    frame = spark.createDataFrame(_rows(day, 6), GEOS_DDL).selectExpr("*", "lat * 2 AS CLOUD_AMT")
+    frame.repartition(3).write.parquet(f"{scratch}/src/geos/day={day:%Y%m%d}")
+    status = jobs.ingest_to_lake(spark, f"{scratch}/src", f"{scratch}/lake", day, day).collect()
+    assert sorted((r["kind"], r["status"], r["rows"]) for r in status) == [("flux", "missing", 0), ("geos", "landed", 6)]
+    landed = lake.read_lake(spark, f"{scratch}/lake", schemas.GEOS, day, day, ["CLOUD_AMT"])
+    assert landed.where("CLOUD_AMT = lat * 2").count() == 6
+    done = jobs.direct_backfill(spark, f"{scratch}/src", f"{scratch}/lake2", f"{scratch}/tables", day, day).collect()
+    assert sorted((r["kind"], r["lake_rows"], r["table_rows"]) for r in done) == [("flux", 0, 0), ("geos", 6, 6)]

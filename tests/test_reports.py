@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from heliogrid import schemas
 from heliogrid.plans import forecast, grid, points, profile, quality, views
 from heliogrid.plans.quality import late_days_frame
+from heliogrid.sources.point_json import parse_replies
 from tests.oracle import duck_rows
 
 
@@ -195,3 +196,15 @@ def test_command_line_runs_a_job_and_saves_its_rows(spark, sf0001, scratch):
     main(["city_monthly_agg", sf0001, "--out", out, "--params", '{"radius": 70000, "root": "%s"}' % scratch])
     saved = spark.read.parquet(out)
     assert saved.columns[:2] == ["city_name", "month_name"] and saved.count() > 0
+
+
+def test_replies_with_text_after_them_or_unreadable_hours_are_set_aside(spark):
+    # made-up replies, the second followed by other text and the third with a broken hour key
+    good = '{"properties": {"parameter": {"T2M": {"2022010100": 1.5}}}}'
+    rows = [(1, 200, good), (2, 200, good + " extra"), (3, 200, good.replace("2022010100", "20220101xx")), (4, 200, good + ", {}")]
+    replies = spark.createDataFrame(rows, "request_id long, status int, body string").selectExpr(
+        "*", "1.0D AS latitude", "2.0D AS longitude")
+    values, quarantine = parse_replies(replies)
+    assert [(r["request_id"], r["value"]) for r in values.collect()] == [(1, 1.5)]
+    assert {r["request_id"]: r["reason"] for r in quarantine.collect()} == {
+        2: "invalid json", 3: "unreadable hour", 4: "invalid json"}

@@ -146,3 +146,13 @@ def test_components_equal_union_find(spark):
     e_df = spark.createDataFrame(edges, "member long, hub long")
     got = {r["member"]: r["group_id"] for r in components(m_df, e_df, "member", "hub").collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    order = list(range(500))
+    random.Random(5).shuffle(order)
+    edges = [(m, hub) for hub, pair in enumerate(zip(order, order[1:], strict=False)) for m in pair]
+    members = spark.createDataFrame([(m,) for m in [*order, 900]], "member long")
+    got = components(members, spark.createDataFrame(edges, "member long, hub long"), "member", "hub").collect()
+    assert {r["group_id"] for r in got if r["member"] < 500} == {0}
+    assert [r["group_id"] for r in got if r["member"] == 900] == [900]
