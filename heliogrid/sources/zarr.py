@@ -91,8 +91,8 @@ def read_zarr_window(spark: SparkSession, store: str, variable: str, time_range=
                      lat_range=(None, None), lon_range=(None, None)) -> DataFrame:
     """Cells of ``variable`` inside an inclusive time, latitude and longitude window.
 
-    Rows: time, lat, lon and the value widened to double, NULL where the
-    fill value (or NaN) is stored. A window outside the cube gives no rows.
+    Rows: time, lat, lon and the value widened to double, unpacked by the
+    variable's scale and offset, and NULL where the fill value (or NaN) is stored. A window outside the cube gives no rows.
     """
     store = store.rstrip("/")
     consolidated = json.loads(_read_bytes(f"{store}/.zmetadata"))["metadata"]
@@ -128,6 +128,9 @@ def read_zarr_window(spark: SparkSession, store: str, variable: str, time_range=
     shape = meta["shape"]
     dtype = np.dtype(meta["dtype"])
     fill = _fill_value(meta)
+    absent = [np.array(v).astype(dtype) for v in (fill, attrs.get("_FillValue"), attrs.get("missing_value"))
+              if v is not None and not np.isnan(float(v))]
+    scale, offset = float(attrs.get("scale_factor", 1.0)), float(attrs.get("add_offset", 0.0))
     sep = meta.get("dimension_separator", ".")
     order = meta.get("order", "C")
     compressor = meta.get("compressor")
@@ -139,17 +142,18 @@ def read_zarr_window(spark: SparkSession, store: str, variable: str, time_range=
         for b in batches:
             for k in zip(b["k0"], b["k1"], b["k2"]):
                 raw = _read_bytes(f"{store}/{variable}/{sep.join(str(int(x)) for x in k)}")
-                if raw is None:
-                    block = np.full(csize, fill if fill is not None else np.nan, dtype="f8")
+                if raw is None:  # a chunk that holds only the fill value may be left out
+                    block = np.full(csize, np.nan) if fill is None else np.full(csize, fill, dtype)
                 else:
                     block = np.frombuffer(_decompress(raw, compressor), dtype=dtype).reshape(csize, order=order)
                 idx = [np.arange(int(k[i]) * csize[i], min((int(k[i]) + 1) * csize[i], shape[i])) for i in range(3)]
                 idx = [ix[masks[dims[i]][ix]] for i, ix in enumerate(idx)]
                 if any(len(ix) == 0 for ix in idx):
                     continue
-                local = block[np.ix_(*[ix - int(k[i]) * csize[i] for i, ix in enumerate(idx)])].astype("f8")
-                if fill is not None and not (isinstance(fill, float) and np.isnan(fill)):
-                    local[block[np.ix_(*[ix - int(k[i]) * csize[i] for i, ix in enumerate(idx)])] == np.array(fill).astype(dtype)] = np.nan
+                stored = block[np.ix_(*[ix - int(k[i]) * csize[i] for i, ix in enumerate(idx)])]
+                local = stored.astype("f8") * scale + offset
+                for value in absent:  # compared as stored, before any rounding to double
+                    local[stored == value] = np.nan
                 grids = np.meshgrid(*idx, indexing="ij")
                 cols = {d: axis_values[d][g.ravel()] for d, g in zip(dims, grids)}
                 yield pd.DataFrame({"time": cols["time"], "lat": cols["lat"], "lon": cols["lon"], variable: local.ravel()})

@@ -148,3 +148,31 @@ def test_zarr_window_reads_only_overlapping_chunks(spark, scratch):
     got = {(r["time"].day, r["lat"], r["lon"]): r["T2M"] for r in window}
     assert got[(3, 40.5, 11.0)] == float(cube[2, 1, 1]) and got[(5, 41.0, 12.0)] is None
     assert read_zarr_window(spark, store, "T2M", ("2030-01-01", None)).count() == 0
+
+
+def test_zarr_packed_values_and_absent_chunks(spark, scratch):
+    def array(shape, chunks, dtype, fill):
+        return {"zarr_format": 2, "shape": shape, "chunks": chunks, "dtype": dtype, "fill_value": fill,
+                "order": "C", "compressor": None, "filters": None}
+
+    axes = {"time": np.array([0], "<f8"), "lat": np.array([1.0, 2.0]), "lon": np.array([5.0, 6.0])}
+    meta = {f"{d}/.zarray": array([len(v)], [len(v)], "<f8", None) for d, v in axes.items()}
+    meta |= {
+        "time/.zattrs": {"units": "days since 2022-01-01"},
+        "T/.zarray": array([1, 2, 2], [1, 1, 2], "<i2", -99),
+        "T/.zattrs": {"_ARRAY_DIMENSIONS": ["time", "lat", "lon"], "scale_factor": 0.1, "add_offset": 1.0},
+        "F/.zarray": array([1, 2, 2], [1, 1, 2], "<f4", -999.9),
+        "F/.zattrs": {"_ARRAY_DIMENSIONS": ["time", "lat", "lon"]},
+    }
+    files = {f"{d}/0": v for d, v in axes.items()}
+    files |= {"T/0.0.0": np.array([50, -99], "<i2"), "F/0.0.0": np.array([1.5, -999.9], "<f4")}
+    for name, values in files.items():  # the second chunk of both variables is absent
+        os.makedirs(os.path.dirname(f"{scratch}/cube/{name}"), exist_ok=True)
+        with open(f"{scratch}/cube/{name}", "wb") as f:
+            f.write(values.tobytes())
+    with open(f"{scratch}/cube/.zmetadata", "w") as f:
+        json.dump({"metadata": meta}, f)
+    for name, expected in (("T", 6.0), ("F", 1.5)):
+        got = {(r["lat"], r["lon"]): r[name] for r in read_zarr_window(spark, f"{scratch}/cube", name).collect()}
+        assert got.pop((1.0, 5.0)) == pytest.approx(expected)
+        assert len(got) == 3 and all(v is None or np.isnan(v) for v in got.values())
