@@ -94,7 +94,7 @@ def ingest_to_lake(spark: SparkSession, source_root: str, lake_root: str, start=
 
 def load_from_lake(spark: SparkSession, lake_root: str, table_path: str, kind: str, start=SPAN_START,
                    end=SPAN_END, report_path: str | None = None) -> DataFrame:
-    """Append lake days of a kind to its month-partitioned readings table.
+    """Append lake days of a kind to its readings table.
 
     Only the lake folders of the range are read, with the chosen metrics
     declared (extra variables are ignored). Days of the range absent from the
@@ -155,7 +155,7 @@ def direct_backfill(spark: SparkSession, source_root: str, lake_root: str, table
             F.make_date("year", "month", "day").isin(days)
         )
         table = f"{tables_root}/{kind}_readings"
-        loaded = replace_days(spark, landed, table, kind, days, f"{tables_root}/_staging")
+        loaded = replace_days(spark, landed, table, kind, days)
         lake_counts = landed.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("lake_rows"))
         table_counts = loaded.groupBy(F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("table_rows"))
         finished = (
@@ -229,15 +229,13 @@ def daily_refresh(spark: SparkSession, source_root: str, lake_root: str, tables_
         create_readings_table(spark, table, kind)
         if kind in landed:
             batch = lake.read_lake(spark, lake_root, kind, day, day, schemas.TABLE_METRICS[kind])
-            replace_days(spark, batch, table, kind, [day], f"{tables_root}/_staging")
+            replace_days(spark, batch, table, kind, [day])
     geos = read_readings(spark, f"{tables_root}/geos_readings", schemas.GEOS)
     flux = read_readings(spark, f"{tables_root}/flux_readings", schemas.FLUX)
     build_models_from_tables(spark, cities, geos, flux, tables_root, radius)
     counts = None
     for kind in schemas.KINDS:
-        c = read_readings(spark, f"{tables_root}/{kind}_readings", kind).where(
-            (F.col("dt") == F.lit(day.replace(day=1))) & (F.to_date("time") == F.lit(day))
-        ).agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
+        c = read_readings(spark, f"{tables_root}/{kind}_readings", kind, [day]).agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), "n")
         counts = c if counts is None else counts.unionByName(c)
     return status.join(counts, "kind").select(
         "kind", "day", F.when(F.col("status") == "landed", F.lit("loaded")).otherwise(F.lit("missing")).alias("status"),
@@ -251,8 +249,8 @@ def load_cities(spark: SparkSession, csv_path: str, table_path: str) -> DataFram
     return replace_table(read_cities_csv(spark, csv_path), table_path)
 
 
-def reload_days(spark: SparkSession, batch: DataFrame, table_path: str, kind: str, days, staging_root: str) -> DataFrame:
+def reload_days(spark: SparkSession, batch: DataFrame, table_path: str, kind: str, days) -> DataFrame:
     """Reload chosen days into a readings table from ``batch`` and return the whole table after it."""
     prepare(spark)
-    replace_days(spark, batch, table_path, kind, days, staging_root)
+    replace_days(spark, batch, table_path, kind, days)
     return read_readings(spark, table_path, kind)

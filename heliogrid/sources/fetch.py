@@ -11,6 +11,7 @@ from __future__ import annotations
 import http.client
 import os
 import urllib.parse
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -28,11 +29,15 @@ MAX_REDIRECTS = 5
 FETCH_SCHEMA = "day date, kind string, url string, status string, http_status int, bytes bigint, path string"
 
 
-def manifest(spark: SparkSession, template: str, start, end, kinds=schemas.KINDS) -> DataFrame:
-    """(day, kind, url) for every day and kind; the template names ``{kind}``, ``{year}``, ``{month}``, ``{ymd}``."""
+def manifest(spark: SparkSession, template: str | dict[str, str], start, end, kinds=schemas.KINDS) -> DataFrame:
+    """(day, kind, url) for every day and kind.
+
+    The template, one for all kinds or one for each, names ``{kind}``, ``{year}``, ``{month}`` and ``{ymd}``.
+    """
+    templates = template if isinstance(template, dict) else dict.fromkeys(kinds, template)
     days = day_range(spark, start, end)
     frame = days.select("day", F.explode(F.array(*[F.lit(k) for k in kinds])).alias("kind"))
-    url = F.lit(template)
+    url = F.coalesce(*(F.when(F.col("kind") == k, templates[k]) for k in kinds))
     for key, value in (
         ("{kind}", F.col("kind")),
         ("{year}", F.date_format("day", "yyyy")),
@@ -89,7 +94,8 @@ def fetch_files(spark: SparkSession, files: DataFrame, dest_root: str,
 
     Returns one row per file: ``fetched`` with its size and path, or
     ``missing`` (the source answered anything but 200) or ``failed`` (no
-    answer in time), with nothing written.
+    answer in time), with nothing written. The report is stored beside the
+    files, so using it does not download anything again.
     """
     get = fetcher or http_get
     root = dest_root.rstrip("/")
@@ -113,4 +119,6 @@ def fetch_files(spark: SparkSession, files: DataFrame, dest_root: str,
             yield pd.DataFrame(out, columns=["day", "kind", "url", "status", "http_status", "bytes", "path"])
 
     n = tasks or spark.sparkContext.defaultParallelism
-    return files.repartition(n).mapInPandas(run, FETCH_SCHEMA)
+    report = f"{root}/_reports/{uuid.uuid4().hex}"
+    files.repartition(n).mapInPandas(run, FETCH_SCHEMA).write.parquet(report)
+    return spark.read.schema(FETCH_SCHEMA).parquet(report)

@@ -1,12 +1,13 @@
-"""Month-partitioned readings tables (one per grid kind, partition column ``dt``).
+"""Readings tables, one per grid kind, partitioned by month (``dt``), day and load.
 
-Loading appends, as the warehouse tables do. ``replace_days`` reloads chosen
-days without touching the rest: it rewrites only the months holding those
-days, from a staged copy, so a rerun leaves the table unchanged.
+Every load writes partitions of its own, named after it. So a load that runs again under
+the same name replaces what it wrote before, streams and batch loads share a
+table, and reloading a day touches no other day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from heliogrid.functions.calendar import month_start, to_day
 from heliogrid.functions.keys import nan_to_null
 from heliogrid.sources.store import table_exists
 
+PARTITIONS = ["dt", "day", "load"]
+
 
 def readings_rows(frame: DataFrame, kind: str) -> DataFrame:
     """Project grid rows to a readings table: lon, lat, time, chosen metrics (NaN as NULL), dt.
@@ -39,60 +42,73 @@ def readings_rows(frame: DataFrame, kind: str) -> DataFrame:
 def create_readings_table(spark: SparkSession, path: str, kind: str) -> None:
     """Create an empty readings table at ``path`` if none exists."""
     if not table_exists(spark, path):
-        spark.createDataFrame([], schemas.readings_schema(kind)).write.mode("overwrite").partitionBy("dt").parquet(path)
+        empty = spark.createDataFrame([], _stored_schema(kind))
+        empty.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+
 
+def read_readings(spark: SparkSession, path: str, kind: str, days=None) -> DataFrame:
+    """Rows of a readings table; with ``days``, only those days' folders are read."""
+    rows = _read_partitioned(spark, path, kind)
+    if days is not None:
+        rows = rows.where(F.col("day").isin([to_day(d) for d in days]))
+    return rows.select(*schemas.readings_schema(kind).names)
 
-def read_readings(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return spark.read.schema(schemas.readings_schema(kind)).parquet(path)
 
+def append_readings(rows: DataFrame, path: str, load: str | None = None) -> None:
+    """Add projected rows under the name ``load``, by default a new one.
 
-def append_readings(rows: DataFrame, path: str) -> None:
-    """Append projected rows; rows are grouped by month inside each task before writing."""
-    rows.sortWithinPartitions("dt").write.mode("append").partitionBy("dt").parquet(path)
+    Loading again under the same name replaces the partitions written before, so a repeated
+    batch adds nothing twice. Rows are grouped by day inside each task before writing.
+    """
+    (
+        rows.withColumn("day", F.to_date("time"))
+        .withColumn("load", F.lit(load or f"load-{uuid.uuid4().hex}"))
+        .sortWithinPartitions("dt", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(path)
+    )
 
 
-def replace_days(spark: SparkSession, batch: DataFrame, path: str, kind: str, days, staging_root: str) -> DataFrame:
+def replace_days(spark: SparkSession, batch: DataFrame, path: str, kind: str, days) -> DataFrame:
     """Make the chosen days of the table hold exactly ``batch``'s rows of those days.
 
-    Rows of other days, including other days of the same months, are kept.
-    The merged months are staged under ``staging_root`` first and then written
-    over the table's month partitions, so the table is never read and
-    overwritten by the same job. A month left with no rows is emptied through
-    a static partition overwrite. Returns the batch rows that were loaded.
+    The new rows are written first, then the days' earlier loads are emptied. After a stop in
+    between, a day holds both until the job runs again; no row is ever lost. Other days are not
+    touched. Returns the rows that were loaded.
     """
     chosen = sorted({to_day(d) for d in days})
     create_readings_table(spark, path, kind)
     if not chosen:
         return spark.createDataFrame([], schemas.readings_schema(kind))
-    months = sorted({d.replace(day=1) for d in chosen})
-    new_rows = readings_rows(batch.where(F.to_date("time").isin(chosen)), kind)
-    kept = read_readings(spark, path, kind).where(
-        F.col("dt").isin(months) & ~F.to_date("time").isin(chosen)
-    )
-    staged_path = f"{staging_root.rstrip('/')}/replace-{uuid.uuid4().hex}"
-    kept.unionByName(new_rows).sortWithinPartitions("dt").write.mode("overwrite").partitionBy("dt").parquet(staged_path)
-    staged = read_readings(spark, staged_path, kind)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(path)
-    )
-    filled = {r["dt"] for r in staged.select("dt").distinct().collect()}
-    emptied = [m for m in months if m not in filled]
-    if emptied:
-        _empty_months(spark, path, kind, emptied)
-    return staged.where(F.to_date("time").isin(chosen))
+    load = f"days-{uuid.uuid4().hex}"
+    append_readings(readings_rows(batch.where(F.to_date("time").isin(chosen)), kind), path, load)
+    table = _read_partitioned(spark, path, kind)
+    earlier = table.where(F.col("day").isin(chosen) & (F.col("load") != load)).select(*PARTITIONS).distinct().collect()
+    if earlier:
+        _empty_partitions(spark, path, kind, [tuple(r) for r in earlier])
+    return _read_partitioned(spark, path, kind).where(F.col("load") == load).select(*schemas.readings_schema(kind).names)
+
+
+def _stored_schema(kind: str):
+    return schemas.readings_schema(kind).add("day", "date").add("load", "string")
+
+
+def _read_partitioned(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.read.schema(_stored_schema(kind)).parquet(path)
 
 
-def _empty_months(spark: SparkSession, path: str, kind: str, months) -> None:
+def _empty_partitions(spark: SparkSession, path: str, kind: str, partitions: list[tuple[dt.date, dt.date, str]]) -> None:
+    """Overwrite whole partitions with no rows."""
     name = f"heliogrid_readings_{uuid.uuid4().hex}"
-    schema = schemas.readings_schema(kind)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != "dt")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (dt) LOCATION '{path}'")
+    fields = _stored_schema(kind).fields
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields if f.name not in PARTITIONS)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{path}'")
     try:
-        for m in months:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (dt = DATE'{m.isoformat()}') SELECT {data_cols} WHERE false")
+        for month, day, load in partitions:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (dt = DATE'{month}', day = DATE'{day}', load = '{load}') "
+                      f"SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,14 +1,16 @@
 """Incremental load of landed grid rows into the readings tables.
 
-The stream reads landed Parquet files as they appear and writes through
-Spark's file sink, whose commit log makes every micro-batch land exactly
-once: a restart resumes from the checkpoint, and files of an interrupted
-batch are never visible to readers. Days that land late are simply rows of
-a later batch.
+The stream reads landed Parquet files as they appear. Each micro-batch is a load
+of its own in the readings table, named after the checkpoint and the batch. A
+restart resumes from the checkpoint, and an interrupted batch that runs again replaces
+its own rows, so nothing is added twice. Days that land late are simply rows
+of a later batch, and batch jobs may append to or reload the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heliogrid import schemas
 from heliogrid.sources import lake
 from heliogrid.session import prepare, workspace
-from heliogrid.sources.readings import read_readings, readings_rows
+from heliogrid.sources.readings import append_readings, create_readings_table, read_readings, readings_rows
 from heliogrid.streaming.common import file_stream
 
 
@@ -37,16 +39,16 @@ def lake_stream(spark: SparkSession, lake_root: str, kind: str, files_per_trigge
 
 def start_readings_load(landed: DataFrame, kind: str, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start streaming landed rows of a kind into its month-partitioned readings table."""
-    writer = (
-        readings_rows(landed, kind)
-        .writeStream.format("parquet")
-        .partitionBy("dt")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Start streaming landed rows of a kind into its readings table."""
+    create_readings_table(landed.sparkSession, table_path, kind)
+    name = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        append_readings(batch, table_path, f"stream-{name}-{batch_id}")
+
+    writer = readings_rows(landed, kind).writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_path)
+    return writer.start()
 
 
 def incremental_load(spark: SparkSession, base_dir: str, root: str | None = None,

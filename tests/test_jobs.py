@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -74,13 +75,13 @@ def test_load_from_lake_projects_and_appends(spark, scratch):
 
 
 def test_replace_days_keeps_other_days_and_is_idempotent(spark, scratch):
-    table, staging = f"{scratch}/t", f"{scratch}/_staging"
+    table = f"{scratch}/t"
     d = [dt.date(2022, 7, 13), dt.date(2022, 7, 14), dt.date(2022, 8, 1)]
     base = spark.createDataFrame(_rows(d[0], 2) + _rows(d[1], 3) + _rows(d[2], 1), GEOS_DDL)
     append_readings(readings_rows(base, schemas.GEOS), table)
     batch = spark.createDataFrame(_rows(d[1], 1, value=9.0), GEOS_DDL)
     for _ in range(2):
-        replace_days(spark, batch, table, schemas.GEOS, [d[1], d[2]], staging)
+        replace_days(spark, batch, table, schemas.GEOS, [d[1], d[2]])
         rows = read_readings(spark, table, schemas.GEOS).collect()
         by_day = {}
         for r in rows:
@@ -174,3 +175,21 @@ def test_a_day_in_several_files_with_a_further_variable_lands_once_and_whole(spa
     assert landed.where("CLOUD_AMT = lat * 2").count() == 6
     done = jobs.direct_backfill(spark, f"{scratch}/src", f"{scratch}/lake2", f"{scratch}/tables", day, day).collect()
     assert sorted((r["kind"], r["lake_rows"], r["table_rows"]) for r in done) == [("flux", 0, 0), ("geos", 6, 6)]
+
+
+def test_a_day_is_landed_and_loaded_from_the_command_line(spark, scratch):
+    from heliogrid.__main__ import main
+
+    _sources(spark, f"{scratch}/src")
+    days = {"start": "2022-01-02", "end": "2022-01-02"}
+    main(["ingest_to_lake", f"{scratch}/src", "--params", json.dumps({"lake_root": f"{scratch}/lake", **days})])
+    table = f"{scratch}/geos_readings"
+    main(["load_from_lake", f"{scratch}/lake", "--params", json.dumps({"table_path": table, "kind": "geos", **days})])
+    assert read_readings(spark, table, schemas.GEOS).count() == 3
+
+
+def test_each_kind_may_have_its_own_address(spark):
+    files = manifest(spark, {"geos": "https://example.invalid/a_{ymd}.nc", "flux": "https://example.invalid/b/{ymd}.nc"},
+                     "2022-01-02", "2022-01-02")
+    assert sorted(r["url"] for r in files.collect()) == [
+        "https://example.invalid/a_20220102.nc", "https://example.invalid/b/20220102.nc"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from heliogrid import schemas
@@ -111,3 +112,34 @@ def test_lake_days_stream_into_the_readings_table_once(spark, scratch):
                                             table, ckpt).awaitTermination()
     rows = read_readings(spark, table, schemas.GEOS).collect()
     assert sorted(r["time"].day for r in rows) == [1, 2, 2]
+
+
+def test_streams_and_batch_loads_share_a_readings_table(spark, scratch, monkeypatch):
+    from heliogrid.sources import lake, readings
+
+    lake_root, table, ckpt = f"{scratch}/lake", f"{scratch}/geos_readings", f"{scratch}/ckpt"
+
+    def days():
+        return sorted((r["time"].day, r["T2M"] - 273.15) for r in readings.read_readings(spark, table, schemas.GEOS).collect())
+
+    def stream():
+        readings_stream.start_readings_load(readings_stream.lake_stream(spark, lake_root, schemas.GEOS), schemas.GEOS,
+                                            table, ckpt).awaitTermination()
+
+    lake.land(spark.createDataFrame([_geos(2, 0.0, 0.0), _geos(3, 0.0, 0.0)], GEOS_DDL), lake_root, schemas.GEOS)
+    stream()
+    readings.append_readings(readings.readings_rows(spark.createDataFrame([_geos(2, 0.5, 0.0)], GEOS_DDL), schemas.GEOS), table)
+    assert days() == [(2, 0.0), (2, 0.0), (3, 0.0)]
+    # a stop before the old rows go leaves them beside the new ones; running again gives the right day
+    new = spark.createDataFrame([_geos(2, 0.0, 1.0)], GEOS_DDL)
+    with monkeypatch.context() as m:
+        m.setattr(readings, "_empty_partitions", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            readings.replace_days(spark, new, table, schemas.GEOS, ["2022-01-02"])
+    assert len(days()) == 4
+    for _ in range(2):
+        readings.replace_days(spark, new, table, schemas.GEOS, ["2022-01-02"])
+        assert days() == [(2, 1.0), (3, 0.0)]
+    lake.land(spark.createDataFrame([_geos(1, 0.0, 0.0)], GEOS_DDL), lake_root, schemas.GEOS)
+    stream()
+    assert days() == [(1, 0.0), (2, 1.0), (3, 0.0)]
