@@ -226,3 +226,14 @@ def test_addresses_of_both_kinds():
     weights = urls.fit_addresses(urls.labelled_addresses())
     assert urls.unwanted_probability(b"m.casino-bets.example.net /en/3", weights) > 0.5
     assert urls.unwanted_probability(b"www.orchestra.example.net /en/3", weights) < 0.5
+
+
+def test_chances_after_a_context_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "LEAST_PAIR_SHARE", 0.05)  # "d" follows "a" too rarely to be listed
+    texts = docs_of(spark, ["a b"] * 300 + ["a c"] * 100 + ["a d"] * 5)
+    first = suffix_tree.FIRST_ENDING + suffix_tree.ENDINGS
+    symbols = suffix_tree.Symbols({w: first + k for k, w in enumerate([b"a", b"b", b"c", b"d"])})
+    every = np.arange(first + 4)
+    tree = suffix_tree.grow_tree(texts, symbols, np.full(len(every), 1 / len(every)), 405 * 3)
+    assert first in tree.levels[0][2] and len(tree.levels[0][0]) < len(every)
+    assert (10 ** tree.chances(np.full(len(every), first), every, 1)).sum() == pytest.approx(1)
