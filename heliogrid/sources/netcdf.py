@@ -216,8 +216,9 @@ def _decode_with_xarray(buf: bytes, variables: list[str]) -> pd.DataFrame:
     import xarray as xr
 
     ds = xr.open_dataset(io.BytesIO(buf))
-    flat = ds[variables].to_dataframe().reset_index()
-    return flat[["time", "lat", "lon"] + variables]
+    held = [v for v in variables if v in ds.data_vars]
+    flat = ds[["time", "lat", "lon", *held]].to_dataframe().reset_index()
+    return flat.reindex(columns=["time", "lat", "lon", *variables])
 
 
 def decode_file(buf: bytes, variables: list[str]) -> pd.DataFrame:
@@ -233,7 +234,14 @@ def decode_file(buf: bytes, variables: list[str]) -> pd.DataFrame:
 
 
 def file_variables(buf: bytes) -> list[str]:
-    """Names of the gridded (non-coordinate) variables of a classic file, in file order."""
+    """Names of the gridded (non-coordinate) variables of a file, in file order."""
+    if buf[:8] == _HDF5_SIGNATURE:
+        try:
+            import xarray as xr
+        except ImportError:
+            pass  # the header reader says what is missing
+        else:
+            return [str(n) for n, v in xr.open_dataset(io.BytesIO(buf)).data_vars.items() if v.ndim == 3]
     h = _Header(buf)
     return [n for n, v in h.vars.items() if n not in ("time", "lat", "lon") and len(v["dimids"]) == 3]
 
@@ -247,20 +255,22 @@ def output_schema(variables: list[str]) -> T.StructType:
 
 
 def discover_variables(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Gridded variables of the first file, read in a task."""
+    """Gridded variables that any of the files holds, each once, read in tasks."""
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"names": [",".join(file_variables(bytes(c))) for c in b["content"]]})
+            for content in b["content"]:
+                found = file_variables(bytes(content))
+                yield pd.DataFrame({"name": found, "place": range(len(found))})
 
-    first = spark.read.format("binaryFile").load(paths[0])
-    row = first.select("content").mapInPandas(names, "names string").first()
-    return [n for n in row["names"].split(",") if n] if row else []
+    files = spark.read.format("binaryFile").load(paths).select("content")
+    found = files.mapInPandas(names, "name string, place int").groupBy("name").agg(F.min("place").alias("place"))
+    return [r["name"] for r in found.orderBy("place", "name").collect()]
 
 
 def read_netcdf_files(spark: SparkSession, paths: list[str] | str, variables: list[str] | None = None) -> DataFrame:
     """Decode NetCDF files into one row per (time, lat, lon) with the chosen variables.
 
-    ``variables`` defaults to those of the first file. Decoding runs in
+    ``variables`` defaults to those of all the files; a file without one gives NULL. Decoding runs in
     ``mapInPandas`` tasks, a few files at a time.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)

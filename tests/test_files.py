@@ -96,6 +96,22 @@ def test_netcdf_record_file_decodes_fill_packing_and_time(spark, scratch):
     assert by_key[(dt.datetime(2022, 1, 1), 44.0, 18.125)]["WS2M"] == pytest.approx(10.5)
 
 
+def test_netcdf_variables_of_every_file_are_kept(spark, scratch):
+    lats, lons = np.array([44.0, 44.5]), np.array([17.5, 18.125, 18.75])
+    cube = np.ones((1, 2, 3))
+    whole = _cdf1(lats, lons, [24.0], cube, cube)
+    # the first day has neither EXTRA nor WS2M, but one of its own
+    first = _cdf1(lats, lons, [0.0], cube, cube).replace(b"EXTRA", b"OTHER").replace(b"WS2M", b"WS9M")
+    paths = [os.path.join(scratch, name) for name in ("day1.nc", "day2.nc")]
+    for path, content in zip(paths, (first, whole)):
+        with open(path, "wb") as f:
+            f.write(content)
+    rows = read_netcdf_files(spark, paths)
+    assert sorted(rows.columns) == ["EXTRA", "OTHER", "T2M", "WS2M", "WS9M", "lat", "lon", "time"]
+    got = {(r["time"].day, r["EXTRA"], r["OTHER"], r["WS2M"], r["WS9M"]) for r in rows.collect()}
+    assert got == {(1, None, 1.0, None, 10.5), (2, 1.0, None, 10.5, None)}
+
+
 def test_netcdf_refuses_other_formats_clearly():
     with pytest.raises(NetCDFFormatError, match="HDF5"):
         decode_netcdf(b"\x89HDF\r\n\x1a\n" + b"\x00" * 64, ["T2M"])
