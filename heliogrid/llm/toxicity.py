@@ -1,9 +1,9 @@
-"""Find toxic texts with two Kneser-Ney models, one of toxic and one of ordinary texts.
+"""Find toxic texts by the words that toxic and ordinary texts use differently.
 
-As usual for the lowest order of such models, a word counts by the number of different
-words before it, so copies of a passage add nothing. Words that are rare in a class
-get their probability there from counts that both classes share, scaled to the share that
-discounting frees. A text's score is the difference of both log-likelihoods
+As for the lowest order of a Kneser-Ney model, a word counts by the number of different
+words before it, so copies of a passage add nothing. Every word has a log ratio of its
+probabilities in both classes. The ratio is smoothed by the evidence for it: that of a rare word
+is drawn towards zero, but never cut off. A text's score is the sum of its words' log ratios
 divided by its number of words, turned into a probability by a logistic
 curve fitted on texts that the word counts don't include.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,34 @@ from heliogrid.sources.tables import read_table
 
 # Training documents per class, at most.
 SAMPLE_ROWS = 6000
-DISCOUNT = 0.75
-# A word with at most this many different words before it is rare.
-RARE = 2
-# Log ratios up to this size are taken for chance and left out.
-CHANCE = 3.0
+# Share of words, before any is seen, whose use depends on the class.
+TELLING = 0.01
+# How evenly the other words are spread over the classes; lower values allow for topics and languages.
+EVENNESS = 30.0
 # Score from which a text is predicted to be toxic.
 TOXIC_SCORE = 0.7
 
 
+def log_chance(toxic: np.ndarray, ordinary: np.ndarray, a: float, b: float) -> np.ndarray:
+    """Log probability of both counts if the toxic share of a word's uses has a beta distribution."""
+    log_gamma = np.vectorize(lgamma, otypes=[float])
+    return (log_gamma(toxic + a) + log_gamma(ordinary + b) - log_gamma(toxic + ordinary + a + b)
+            + lgamma(a + b) - lgamma(a) - lgamma(b))
+
+
 def fit_words(words: list[bytes], counts: np.ndarray, totals: np.ndarray) -> dict[bytes, float]:
-    """Log ratio of the toxic and the ordinary probability of each word for which it is large.
+    """Log ratio of the toxic and the ordinary probability of each word, times the probability that it has one.
 
-    ``counts`` has the number of different words before each word in toxic and in ordinary texts, for all words
-    that aren't rare in both; ``totals`` has the sums over all words.
+    ``counts`` has the number of different words before each word in toxic and in ordinary texts, and
+    ``totals`` the sums over all words. A word without uses would get zero.
     """
-    shared = counts.sum(axis=0) / totals.sum()
-    logs = []
-    for n, total in zip(counts, totals, strict=True):
-        known = n > RARE
-        own = np.where(known, (n - DISCOUNT) / total, 0.0)
-        freed = (1 - own.sum()) / max(1e-9, 1 - shared[known].sum())
-        # a word that is rare in this class can't be likelier there than rare words are
-        logs.append(np.log(np.where(known, own, np.minimum(freed * shared, RARE / total))))
-    ratio = logs[0] - logs[1]
-    return {words[k]: float(ratio[k]) for k in np.flatnonzero(np.abs(ratio) > CHANCE)}
+    share = totals[0] / totals.sum()
+    (toxic, ordinary), place = np.unique(counts, axis=1, return_inverse=True)
+    telling = log_chance(toxic, ordinary, 0.5, 0.5) + np.log(TELLING)
+    even = log_chance(toxic, ordinary, EVENNESS * share, EVENNESS * (1 - share)) + np.log(1 - TELLING)
+    ratio = np.log((toxic + share) / share) - np.log((ordinary + 1 - share) / (1 - share))
+    ratio = ratio / (1 + np.exp(np.clip(even - telling, -50, 50)))
+    return dict(zip(words, ratio[place.ravel()].tolist(), strict=True))
 
 
 @dataclass
@@ -104,9 +108,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_ROW
     totals = np.array(counts.agg(F.sum("toxic"), F.sum("ordinary")).first(), float)
     if not np.all(totals > 0):
         return ToxicityModel({})
-    usual = counts.where((F.col("toxic") > RARE) | (F.col("ordinary") > RARE)).toPandas()
+    # the sample bounds the number of words
+    seen = counts.toPandas()
     model = ToxicityModel(fit_words(
-        [w.encode() for w in usual["word"]], usual[["toxic", "ordinary"]].to_numpy(float).T, totals))
+        [w.encode() for w in seen["word"]], seen[["toxic", "ordinary"]].to_numpy(float).T, totals))
     known = score_texts(
         sample.where(for_curve), "mean double", lambda: lambda column: [model.mean(column)], keep=("toxic",)
     ).toPandas()

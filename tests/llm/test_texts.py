@@ -176,6 +176,14 @@ def test_toxic_words_decide(spark):
     assert {r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_rare_words_of_one_class_count():
+    words = [b"often", b"seldom", b"once", b"even"]
+    counts = np.array([[200.0, 20.0, 1.0, 500.0], [0.0, 0.0, 0.0, 500.0]])
+    ratios = toxicity.fit_words(words, counts, np.array([10_000.0, 10_000.0]))
+    assert ratios[b"often"] > ratios[b"seldom"] > 2 > ratios[b"once"] > 0
+    assert abs(ratios[b"even"]) < 1e-9
+
+
 def test_base_score_matches_plain_count(spark):
     texts = ["the cat sat", "The cat ran", "a dog ran off", None, ""] * 20 + ["an unknown word"]
     docs = docs_of(spark, texts).withColumn("training", F.col("doc_id") < 100).withColumn("score", F.lit("x"))
