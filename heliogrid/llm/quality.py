@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliogrid.llm.grams import hashed_grams
-from heliogrid.llm.texts import bound_batches, filter_texts, labelled_sample, read_texts, score_texts, utf8
+from heliogrid.llm.texts import bound_batches, filter_texts, read_texts, score_texts, utf8
+from heliogrid.operators.sizing import bounded_broadcast
 from heliogrid.sources.tables import read_table
 
 GRAM_BYTES = 3
@@ -27,8 +28,6 @@ GRAM_BITS = 16
 MICRO = 1_000_000
 CORPUS_SHARE = 0.001
 
-# Trusted documents that the target multinomial is counted on, at most.
-TRUSTED_ROWS = 20_000
 # Mean log ratio per n-gram below which a text is unlike the trusted ones.
 THRESHOLD = -0.05
 
@@ -56,14 +55,13 @@ class LikenessModel:
 def fit_likeness(docs: DataFrame, trusted_ids: DataFrame) -> LikenessModel:
     """Count n-gram hashes over all documents and over the trusted ones.
 
-    ``trusted_ids`` holds at most ``TRUSTED_ROWS`` values of doc_id. Without trusted or
+    ``trusted_ids`` holds any number of doc_id values. Without trusted or
     any documents every ratio is zero, and no text is rejected for it.
     """
     bound_batches(docs.sparkSession)
     size = 1 << GRAM_BITS
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left"
-    ).select("text", "trusted")
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(bounded_broadcast(trusted), "doc_id", "left").select("text", "trusted")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, size), np.int64)
@@ -167,9 +165,8 @@ def keep_good(docs: DataFrame, model: LikenessModel, threshold: float = THRESHOL
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame) -> LikenessModel:
-    """Fit with the documents labelled as good quality as the trusted ones (a sample of bounded size)."""
-    good = labelled_sample(labels.where(F.col("quality") == 1), "quality", TRUSTED_ROWS)
-    return fit_likeness(docs, good)
+    """Fit with all the documents labelled as good quality as the trusted ones."""
+    return fit_likeness(docs, labels.where(F.col("quality") == 1))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

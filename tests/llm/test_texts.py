@@ -69,6 +69,13 @@ def test_quality_keeps_clean_and_drops_junk(spark):
     assert quality.quality_verdicts(docs.limit(0), likeness).count() == 0
 
 
+def test_all_good_documents_are_trusted(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha1(F.col("id").cast("string")).alias("text"))
+    # where every document is good, the trusted texts are the corpus
+    likeness = quality.fit_from_labels(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert not likeness.ratios.any()
+
+
 def test_targets_stop_at_twice_the_source():
     sizes = {"a": 100, "b": 1000, None: 500, "c": 0}
     targets = mixing.source_targets(sizes)
