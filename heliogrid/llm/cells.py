@@ -28,6 +28,7 @@ def meet(held: DataFrame, sought: DataFrame, keys: list[str], ids: tuple[str, st
         each = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(across, F.lit(1)) - 1))
         spread = known.select(*names, part.alias("parts"), each.alias("other"))
         grid: list[Column | str] = ["parts", "other"] if own == "parts" else ["other", "parts"]
-        return spread.select(*names, F.pmod(F.xxhash64(*keys, *grid), F.lit(cells)).alias("cell"))
+        # tasks of a stated number are not merged, however little they read: a cell's work is in its pairs
+        return spread.select(*names, F.pmod(F.xxhash64(*keys, *grid), F.lit(cells)).alias("cell")).repartition(cells, "cell")
 
     return dealt(held, ids[0], "parts", "other"), dealt(sought, ids[1], "other", "parts")

@@ -202,7 +202,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         F.struct(F.lit(LEFT).alias("side"), F.right("word", (length - half).cast("int")).alias("half")),
     )).alias("key")).select("asked", "key.*")
     held, sought = meet(held, sought, ["side", "half"], ("word", "asked"), CELL_WORDS)
-    partial = held.select("cell", "word", "n").groupBy("cell").cogroup(sought.select("cell", "asked", "side").groupBy("cell")).applyInArrow(
+    partial = held.groupBy("cell").cogroup(sought.groupBy("cell")).applyInArrow(
         summed_up, "word string, n_near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("n"), "form"))
     return partial.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
