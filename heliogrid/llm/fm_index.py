@@ -28,60 +28,77 @@ class Intervals:
 def ranked(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions of a circular sequence, ordered by the ``depth`` symbols from each one on."""
     rank, known = symbols, 1
+    order = np.argsort(rank, kind="stable")
     while known < depth:
-        step = min(known, depth - known)
-        both = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
-        order = np.argsort(both, kind="stable")
-        steps = np.diff(both[order], prepend=both[order[:1]]) != 0
+        steps = np.diff(rank[order], prepend=rank[order[:1]]) != 0
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(steps)
+        step = min(known, depth - known)
+        rank = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
+        order = np.argsort(rank, kind="stable")
         known += step
-    return np.argsort(rank, kind="stable")
+    return order
 
 
 class TwoWayIndex:
-    """Index of a sequence of numbers, good for patterns of up to ``depth`` symbols."""
+    """Index of a sequence of numbers, which can extend patterns of up to ``depth`` symbols.
+
+    Symbols are below ``kinds``. Each side is built when it is first used.
+    """
 
-    def __init__(self, symbols: np.ndarray, depth: int) -> None:
-        symbols = symbols.astype(np.int64)
-        self.length = len(symbols)
-        self.counts = np.bincount(symbols)
+    def __init__(self, symbols: np.ndarray, depth: int, kinds: int = 0) -> None:
+        self.text, self.depth = symbols.astype(np.int64), depth
+        self.counts = np.bincount(self.text, minlength=kinds)
         self.begins = np.cumsum(self.counts) - self.counts
-        backwards = symbols[::-1]
-        # where each pattern begins (to extend it to the left) and where it ends (to the right)
-        self.places = (ranked(symbols, depth), self.length - 1 - ranked(backwards, depth))
-        self.next = (np.roll(symbols, 1)[self.places[LEFT]], np.roll(symbols, -1)[self.places[RIGHT]])
-        self.ranks = tuple(self._ranks(s) for s in self.next)
+        self.built: dict[tuple[str, int], np.ndarray] = {}
 
-    def _ranks(self, symbols: np.ndarray) -> np.ndarray:
-        """Sorted (symbol, position) pairs; a symbol's rank at a position is found among them."""
-        order = np.argsort(symbols, kind="stable")
-        return symbols[order] * (self.length + 1) + order
+    def places(self, side: int) -> np.ndarray:
+        """Positions in the order of a side: where patterns begin (to extend them to the left) or end (to the right)."""
+        if ("places", side) not in self.built:
+            self.built["places", side] = ranked(self.text, self.depth) if side == LEFT else (
+                len(self.text) - 1 - ranked(self.text[::-1], self.depth))
+        return self.built["places", side]
+
+    def next(self, side: int) -> np.ndarray:
+        """The symbol beyond each of those positions."""
+        if ("next", side) not in self.built:
+            self.built["next", side] = np.roll(self.text, 1 if side == LEFT else -1)[self.places(side)]
+        return self.built["next", side]
+
+    def rank(self, side: int, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the interval begins or ends that comes from taking in a symbol on a side, for a border at ``at``."""
+        if ("ranks", side) not in self.built:
+            beyond = self.next(side)
+            order = np.argsort(beyond, kind="stable")
+            self.built["ranks", side] = beyond[order] * (len(self.text) + 1) + order
+        return np.searchsorted(self.built["ranks", side], symbols * (len(self.text) + 1) + at)
 
     def symbols(self, chosen: np.ndarray) -> Intervals:
         """Intervals of single symbols."""
         begins = self.begins[chosen]
         return Intervals((begins, begins), self.counts[chosen])
 
-    def rank(self, side: int, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.ranks[side], symbols * (self.length + 1) + at)
-
     def step(self, side: int, starts: np.ndarray, sizes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take in a given symbol on one side; returns starts on that side and sizes, 0 where nothing fits."""
         begins = self.rank(side, symbols, starts)
         return begins, self.rank(side, symbols, starts + sizes) - begins
 
-    def extensions(self, side: int, found: Intervals) -> tuple[np.ndarray, np.ndarray, Intervals]:
-        """All patterns with one more symbol on a side: the pattern each comes from, the symbol, the intervals."""
+    def extensions(self, side: int, found: Intervals, again: tuple[int, ...] = (LEFT, RIGHT)) -> tuple[np.ndarray, np.ndarray, Intervals]:
+        """All patterns with one more symbol on a side: the pattern each comes from, the symbol, the intervals.
+
+        Intervals are only worked out on the sides where they are to be extended ``again``.
+        """
         ends = np.cumsum(found.sizes)
         total = int(ends[-1]) if len(ends) else 0
         before = ends - found.sizes
         origin = np.repeat(np.arange(len(ends)), found.sizes)
         at = np.arange(total) + np.repeat(found.starts[side] - before, found.sizes)
         width = len(self.counts)
-        pairs, sizes = np.unique(origin * width + self.next[side][at], return_counts=True)
+        pairs, sizes = np.unique(origin * width + self.next(side)[at], return_counts=True)
         origin, symbols = np.divmod(pairs, width)
-        # on the other side the new interval lies behind those of smaller symbols
-        others = found.starts[1 - side][origin] + np.cumsum(sizes) - sizes - before[origin]
-        own = self.rank(side, symbols, found.starts[side][origin])
-        return origin, symbols, Intervals((own, others) if side == LEFT else (others, own), sizes)
+        own = other = np.zeros(len(sizes), np.int64)
+        if side in again:
+            own = self.rank(side, symbols, found.starts[side][origin])
+        if 1 - side in again:  # there the new interval lies behind those of smaller symbols
+            other = found.starts[1 - side][origin] + np.cumsum(sizes) - sizes - before[origin]
+        return origin, symbols, Intervals((own, other) if side == LEFT else (other, own), sizes)

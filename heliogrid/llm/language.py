@@ -9,7 +9,6 @@ uses the same sums.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,27 +32,42 @@ from heliogrid.llm.texts import (
     utf8,
 )
 
-# Longest piece in bytes; longer ones of the vocabulary are left out.
-LONGEST = 7
+# Odd multiplier of the hashes by which stretches of bytes are looked up among the pieces.
+BASE = 0x9E3779B97F4A7C15
 # Long words are scored in stretches of this many bytes.
 STRETCH = 40
 # Documents per language that the probabilities are learned from, at most.
 SAMPLE_ROWS = 800
 ROUNDS = 3
+# Words whose spellings are held in memory at once.
+GROUP_WORDS = 4096
 UNKNOWN = "und"
 # Lowest score with which a document counts as written in its predicted language.
 MIN_SCORE = 0.5
 
-LETTER = re.compile(r"[^\W\d_]")
+def piece_keys(pieces: list[bytes]) -> np.ndarray:
+    """64-bit hash of each piece: its bytes, the last one first, as digits of a number."""
+    return np.array([sum((b + 1) * pow(BASE, k, 1 << 64) for k, b in enumerate(reversed(p))) % (1 << 64) for p in pieces],
+                    np.uint64).view(np.int64)
 
 
-def vocabulary(model: bytes) -> np.ndarray:
-    """Keys of the pieces that spell part of a word: all single bytes, and pieces of up to ``LONGEST`` bytes."""
+def vocabulary(model: bytes) -> Pieces:
+    """The pieces that spell part of a word: all single bytes, and the longer pieces of the vocabulary."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = {pieces.id_to_piece(i).replace(SPACE, " ").encode() for i in range(pieces.get_piece_size())
              if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))}
-    texts = {t for t in texts if 1 < len(t) <= LONGEST} | {bytes([b]) for b in range(256)}
-    return np.array(sorted(int.from_bytes(bytes([len(t)]) + t, "big") for t in texts), np.int64)
+    # words hold a space in front only
+    texts = {t for t in texts if len(t) > 1 and b" " not in t[1:]} | {bytes([b]) for b in range(256)}
+    keys = piece_keys(sorted(texts))
+    if len(set(keys.tolist())) < len(keys):
+        raise ValueError("two pieces have the same hash")
+    return Pieces(keys, max(map(len, texts)))
+
+
+@dataclass
+class Pieces:
+    keys: np.ndarray
+    longest: int  # bytes
 
 
 class Lattice:
@@ -63,21 +77,21 @@ class Lattice:
     piece of k + 1 bytes that ends at byte t, or -1. Words are ordered from long to short.
     """
 
-    def __init__(self, words: list[bytes], index: pd.Index) -> None:
+    def __init__(self, words: list[bytes], index: pd.Index, longest: int) -> None:
         spelled = [b" " + w for w in words]
         stretches = [(k, s[i : i + STRETCH]) for k, s in enumerate(spelled) for i in range(0, len(s), STRETCH)]
         stretches.sort(key=lambda x: -len(x[1]))
         self.words = np.array([k for k, _ in stretches], np.int64)
         self.lengths = np.array([len(s) for _, s in stretches], np.int64)
-        data = np.frombuffer(b"".join(s for _, s in stretches), np.uint8).astype(np.int64)
+        data = np.frombuffer(b"".join(s for _, s in stretches), np.uint8).astype(np.uint64) + np.uint64(1)
         begins = np.cumsum(self.lengths) - self.lengths
         place = np.arange(len(data)) - np.repeat(begins, self.lengths)
-        found = np.full((LONGEST, len(data)), -1, np.int32)
-        code = np.zeros(len(data), np.int64)
-        for k in range(min(LONGEST, len(data))):
-            code[k:] |= data[: len(data) - k] << (8 * k)
+        found = np.full((min(longest, STRETCH), len(data)), -1, np.int32)
+        code = np.zeros(len(data), np.uint64)
+        for k in range(min(len(found), len(data))):
+            code[k:] += data[: len(data) - k] * np.uint64(pow(BASE, k, 1 << 64))
             inside = np.flatnonzero(place >= k)
-            found[k, inside] = index.get_indexer(code[inside] | (k + 1) << (8 * (k + 1)))
+            found[k, inside] = index.get_indexer(code[inside].view(np.int64))
         self.pieces = []
         for t in range(int(self.lengths[0]) if len(words) else 0):
             self.pieces.append(found[: t + 1, begins[: np.searchsorted(-self.lengths, -t)] + t])
@@ -87,7 +101,11 @@ class Lattice:
         sums = [np.ones((len(self.words), *chance.shape[1:]))]
         for t, rows in enumerate(self.pieces):
             n = rows.shape[1]
-            sums.append(sum(sums[t - k][:n] * chance[ids] for k, ids in enumerate(rows)))
+            total = np.zeros((n, *chance.shape[1:]))
+            for k, ids in enumerate(rows):
+                fits = np.flatnonzero(ids >= 0)
+                total[fits] += sums[t - k][fits] * chance[ids[fits]]
+            sums.append(total)
         return sums
 
     def totals(self, sums: list[np.ndarray]) -> np.ndarray:
@@ -107,44 +125,44 @@ class Lattice:
             after[t][np.flatnonzero(self.lengths == t)] = 1.0
         uses = np.zeros(len(chance))
         for t in range(len(self.pieces) - 1, -1, -1):
-            rows = self.pieces[t]
-            n = rows.shape[1]
-            for k, ids in enumerate(rows):
-                flow = chance[ids] * after[t + 1][:n]
-                # -1 stands for no piece and counts at the end, where the chance is 0
-                uses += np.bincount(ids % len(chance), sums[t - k][:n] * flow * share[:n], len(chance))
-                after[t - k][:n] += flow
+            for k, ids in enumerate(self.pieces[t]):
+                fits = np.flatnonzero(ids >= 0)
+                flow = chance[ids[fits]] * after[t + 1][fits]
+                np.add.at(uses, ids[fits], sums[t - k][fits] * flow * share[fits])
+                after[t - k][fits] += flow
         return uses
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    keys: np.ndarray
+    pieces: Pieces
     chances: np.ndarray  # a row per piece and one of zeros, a column per language
 
     def word_scores(self) -> Callable[[list[bytes]], np.ndarray]:
         """Function that gives each word's log probability in every language."""
-        index = pd.Index(self.keys)
+        index = pd.Index(self.pieces.keys)
 
         def score(words: list[bytes]) -> np.ndarray:
-            lattice = Lattice(words, index)
-            logs = np.log(lattice.totals(lattice.forward(self.chances)))
             out = np.zeros((len(words), len(self.languages)))
-            np.add.at(out, lattice.words, logs)
+            for begin in range(0, len(words), GROUP_WORDS):
+                lattice = Lattice(words[begin : begin + GROUP_WORDS], index, self.pieces.longest)
+                np.add.at(out, lattice.words + begin, np.log(lattice.totals(lattice.forward(self.chances))))
             return out
 
         return score
 
 
-def learn_language(words: Counter, keys: np.ndarray) -> np.ndarray:
+def learn_language(words: Counter, pieces: Pieces) -> np.ndarray:
     """Piece probabilities that make the given words (with their counts) likely."""
-    known = list(words)
+    known, index = list(words), pd.Index(pieces.keys)
     weight = np.array([words[w] for w in known], float)
-    lattice = Lattice(known, pd.Index(keys))
-    chance = np.append(np.full(len(keys), 1 / len(keys)), 0.0)
+    chance = np.append(np.full(len(index), 1 / len(index)), 0.0)
     for _ in range(ROUNDS if known else 0):
-        uses = lattice.expected(chance, weight)[:-1] + 0.01
+        uses = np.full(len(index), 0.01)
+        for begin in range(0, len(known), GROUP_WORDS):
+            group = slice(begin, begin + GROUP_WORDS)
+            uses += Lattice(known[group], index, pieces.longest).expected(chance, weight[group])[:-1]
         chance = np.append(uses / uses.sum(), 0.0)
     return chance
 
@@ -163,10 +181,10 @@ def fit_languages(docs: DataFrame, vocabulary_model: bytes, per_language: int =
     counted = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
     for lang, word, n in counted.where("word != ''").groupBy("lang", "word").count().toPandas().itertuples(index=False):
         words.setdefault(lang, Counter())[word.encode()] = n
-    keys = vocabulary(vocabulary_model)
+    pieces = vocabulary(vocabulary_model)
     languages = sorted(words)
-    chances = [learn_language(words[lang], keys) for lang in languages]
-    return LanguageModel(languages, keys, np.stack(chances, axis=1) if chances else np.zeros((len(keys) + 1, 0)))
+    chances = [learn_language(words[lang], pieces) for lang in languages]
+    return LanguageModel(languages, pieces, np.stack(chances, axis=1) if chances else np.zeros((len(pieces.keys) + 1, 0)))
 
 
 def _predict(model: LanguageModel) -> Callable[[pa.Array], list]:
@@ -174,7 +192,7 @@ def _predict(model: LanguageModel) -> Callable[[pa.Array], list]:
 
     def predict(column: pa.Array) -> list:
         texts = utf8(column)
-        lettered = [bool(LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
+        lettered = [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
         if values is None:
             return [[UNKNOWN] * len(texts), [0.0] * len(texts)]
         sums = values.sums([text_words(t) if has else [] for t, has in zip(texts, lettered, strict=True)])

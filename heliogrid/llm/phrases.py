@@ -69,7 +69,7 @@ class Shard:
         words = [BORDER, *prepared.split()]
         text = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         self.words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-        self.index = TwoWayIndex(text, longest)
+        self.index = TwoWayIndex(text, max(1, longest - 1))
         self.lang = np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42))
         self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in numbers), np.uint64, len(numbers))
 
@@ -86,7 +86,8 @@ class Shard:
             kept = self.may_be_frequent(words, known)
             words, found = [w[kept] for w in words], found[kept]
             side = LEFT if length % 2 else RIGHT
-            origin, new, found = self.index.extensions(side, found)
+            again = (1 - side, side)[: size - 1 - length]  # sides take turns
+            origin, new, found = self.index.extensions(side, found, again)
             words = [w[origin] for w in words]
             part = [new, *words[:-1]] if side == LEFT else [*words[1:], new]
             words = [new, *words] if side == LEFT else [*words, new]

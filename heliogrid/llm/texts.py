@@ -91,7 +91,7 @@ def labelled_sample(labels: DataFrame, column: str, per_value: int) -> DataFrame
     The choice is the same in every run. The result is bounded by the number
     of values (0 and 1, grades, languages), so it can be broadcast.
     """
-    values = [r[0] for r in labels.where(F.col(column).isNotNull()).select(column).distinct().limit(1000).collect()]
+    values = [r[0] for r in labels.where(F.col(column).isNotNull()).select(column).distinct().collect()]
     parts = [
         labels.where(F.col(column) == v).select("doc_id", column)
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_value)

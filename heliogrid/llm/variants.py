@@ -16,6 +16,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +80,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Index over some words, and the same words as rows of character codes, from either end."""
+    """Index over the first ``held`` of some words, and all of them as rows of character codes, from either end."""
 
-    def __init__(self, words: list[str]) -> None:
+    def __init__(self, words: list[str], held: int) -> None:
         self.lengths = np.array([len(w) for w in words])
         width = int(self.lengths.max()) + 2
         letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
@@ -93,9 +94,10 @@ class Vocabulary:
         self.rows[RIGHT, word, place] = codes + 1
         self.rows[LEFT, word, np.repeat(self.lengths, self.lengths) - 1 - place] = codes + 1
         # 0 stands before, between and behind the words
-        text = np.zeros(len(letters) + len(words) + 1, np.int64)
-        text[np.arange(len(letters)) + word + 1] = codes + 1
-        self.index = TwoWayIndex(text, width + 1)
+        inside = int(self.lengths[:held].sum())
+        text = np.zeros(inside + held + 1, np.int64)
+        text[np.arange(inside) + word[:inside] + 1] = codes[:inside] + 1
+        self.index = TwoWayIndex(text, width + 1, len(known) + 1)
         self.borders = np.cumsum(text == 0) - 1
 
     def near(self, side: int, asked: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +110,7 @@ class Vocabulary:
         starts, sizes = border.starts[side], border.sizes
         waiting: list[tuple[np.ndarray, ...]] = []  # words after their edit: number, interval, next letter
         for at in range(int(lengths.max()) + 1 if len(asked) else 0):
-            open_ = np.flatnonzero((exact <= at) & (at <= lengths))
+            open_ = np.flatnonzero((exact <= at) & (at <= lengths) & (sizes > 0))
             letter = rows[asked, at]
             if len(open_):
                 # words with the same beginning share its interval
@@ -116,7 +118,7 @@ class Vocabulary:
                 chosen = open_[first]
                 found = border[chosen]
                 found.starts[side][:], found.sizes[:] = starts[chosen], sizes[chosen]
-                origin, symbols, longer = index.extensions(side, found)
+                origin, symbols, longer = index.extensions(side, found, (side,))
                 ends = np.searchsorted(origin, np.arange(len(first)), "right")
                 many = np.diff(ends, prepend=0)[group]
                 who = np.repeat(open_, many)
@@ -139,7 +141,7 @@ class Vocabulary:
             ended = at == lengths[who]
             done = ended & (size > 0)
             # a whole word stands once in the index, between two borders
-            edge = self.borders[index.places[side][start[done]]]
+            edge = self.borders[index.places(side)[start[done]]]
             pairs.append((who[done], edge - 1 if side == RIGHT else edge))
             going = ~ended & (size > 0)
             who, start, size, at = who[going], start[going], size[going], at[going] + 1
@@ -156,21 +158,28 @@ def summed_up(held: pa.Table, sought: pa.Table) -> pa.Table:
         return schema.empty_table()
     counts = dict(zip(held["word"].to_pylist(), held["n"].to_pylist(), strict=True))
     words = sorted(counts)
-    numbers = {w: k for k, w in enumerate(words)}
     uses = np.array([counts[w] for w in words])
-    vocabulary = Vocabulary(words)
+    words += sorted(set(sought["asked"].to_pylist()) - counts.keys())
+    numbers = {w: k for k, w in enumerate(words)}
+    vocabulary = Vocabulary(words, len(counts))
     asked_all = np.array([numbers[w] for w in sought["asked"].to_pylist()])
     sides = sought["side"].to_numpy()
+    # a word may be held for one half only; pairs that share another one meet in its own cell
+    width = int(vocabulary.lengths.max()) + 2
+    halves = pc.utf8_length(held["half"]).to_numpy() + width * held["side"].to_numpy()
+    held_for = 2 * width * np.array([numbers[w] for w in held["word"].to_pylist()]) + halves
     found = []
     for side in (RIGHT, LEFT):
         asked = asked_all[sides == side]
         half = vocabulary.lengths[asked] // 2
-        who, near = vocabulary.near(side, asked, half if side == RIGHT else vocabulary.lengths[asked] - half)
+        exact = half if side == RIGHT else vocabulary.lengths[asked] - half
+        who, near = vocabulary.near(side, asked, exact)
+        met = np.isin(2 * width * near + width * side + exact[who], held_for)
+        who, near = who[met], near[met]
         if side == LEFT and len(who):
             # pairs with equal first halves are found from there
-            width = int(half.max())
-            first = vocabulary.rows[RIGHT][:, :width]
-            alike = (first[asked[who]] == first[near]) | (np.arange(width) >= half[who, None])
+            first = vocabulary.rows[RIGHT][:, : int(half.max())]
+            alike = (first[asked[who]] == first[near]) | (np.arange(first.shape[1]) >= half[who, None])
             who, near = who[~alike.all(axis=1)], near[~alike.all(axis=1)]
         found.append((asked[who], near))
     who, near = (np.concatenate(x) for x in zip(*found, strict=True))

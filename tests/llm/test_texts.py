@@ -121,19 +121,20 @@ def test_language_of_held_out_texts(spark, model, corpus):
     learned = language.fit_languages(docs.where("doc_id % 2 = 0"), model)
     found = language.predict_languages(docs.where("doc_id % 2 = 1"), learned).join(docs, "doc_id")
     assert found.where("lang_pred = lang").count() > 0.98 * found.count()
-    odd = docs_of(spark, [None, "", "123 $$", "é"])
+    odd = docs_of(spark, [None, "", "123 $$ ½ ² ①", "é"])
     assert [r["lang_pred"] for r in language.predict_languages(odd, learned).orderBy("doc_id").collect()][:3] == ["und"] * 3
     assert language.keep_known_languages(odd, learned).schema == odd.schema
 
 
 def test_word_probability_sums_all_segmentations():
-    keys = np.array(sorted(int.from_bytes(bytes([len(t)]) + t, "big") for t in (b" ", b"a", b"b", b"ab", b" a")), np.int64)
-    chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25], [0.0]])
-    by_key = dict(zip(keys.tolist(), chances[:, 0], strict=False))
-    p = {t: by_key[int.from_bytes(bytes([len(t)]) + t, "big")] for t in (b" ", b"a", b"b", b"ab", b" a")}
+    spelled = [b" ", b"a", b"b", b"ab", b" a", b" abcdefgh"]
+    p = dict(zip(spelled, [0.1, 0.2, 0.3, 0.15, 0.25, 0.05], strict=True))
+    pieces_ = language.Pieces(language.piece_keys(spelled), 9)
+    chances = np.array([[*p.values(), 0.0]]).T
     expected = p[b" "] * p[b"a"] * p[b"b"] + p[b" "] * p[b"ab"] + p[b" a"] * p[b"b"]
-    got = language.LanguageModel(["x"], keys, chances).word_scores()([b"ab"])
+    got = language.LanguageModel(["x"], pieces_, chances).word_scores()([b"ab", b"abcdefgh"])
     assert got[0, 0] == pytest.approx(math.log(expected))
+    assert got[1, 0] == pytest.approx(math.log(p[b" abcdefgh"]))  # pieces of any length take part
 
 
 def test_linked_fingerprints_match_brute_force(spark):
