@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 
 from heliogrid import schemas
 from heliogrid.functions.calendar import day_range
+from heliogrid.sources.tables import read_grid
 
 # Timeouts of one download in seconds: establishing the connection, then each read.
 CONNECT_TIMEOUT_S = 20.0
 READ_TIMEOUT_S = 200.0
 MAX_REDIRECTS = 5
 
+# Where the archive keeps the daily file of each kind.
+ARCHIVE_FILES = {
+    schemas.GEOS: "v9/daily/{year}/{month}/power_901_daily_{ymd}_geos5124_utc.nc",
+    schemas.FLUX: "v9/daily/{year}/{month}/power_901_daily_{ymd}_flashflux_lst.nc",
+}
+
 FETCH_SCHEMA = "day date, kind string, url string, status string, http_status int, bytes bigint, path string"
 
 
@@ -48,6 +55,20 @@ def manifest(spark: SparkSession, template: str | dict[str, str], start, end, ki
     return frame.select("day", "kind", url.alias("url"))
 
 
+def archive_manifest(spark: SparkSession, base_dir: str, start=None, end=None, root: str = "https://example.org/") -> DataFrame:
+    """The archive's file (day, kind, url) for each day and kind, by default of all days that the grid tables span.
+
+    Days count whether or not the tables hold them. There are no rows if ``start`` is after ``end`` or no day is known.
+    """
+    times = [read_grid(spark, base_dir, k).select("time") for k in schemas.KINDS]
+    if start is None or end is None:
+        first, last = times[0].unionByName(times[1]).agg(F.to_date(F.min("time")), F.to_date(F.max("time"))).first()
+        if first is None:
+            start, end = "1970-01-02", "1970-01-01"
+        start, end = start if start is not None else first, end if end is not None else last
+    return manifest(spark, {k: root + f for k, f in ARCHIVE_FILES.items()}, start, end)
+
+
 def http_get(url: str, connect_timeout: float = CONNECT_TIMEOUT_S, read_timeout: float = READ_TIMEOUT_S) -> tuple[int, bytes]:
     """GET a URL with separate connect and read timeouts, following redirects; file URLs read the file."""
     for _ in range(MAX_REDIRECTS + 1):
@@ -122,3 +143,11 @@ def fetch_files(spark: SparkSession, files: DataFrame, dest_root: str,
     report = f"{root}/_reports/{uuid.uuid4().hex}"
     files.repartition(n).mapInPandas(run, FETCH_SCHEMA).write.parquet(report)
     return spark.read.schema(FETCH_SCHEMA).parquet(report)
+
+
+ARCHIVE_MANIFEST_SQL = """
+WITH t AS (SELECT time::date AS day FROM geos_grid UNION ALL SELECT time::date FROM flux_grid),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::date AS day FROM t)
+SELECT day, kind, 'https://example.org/v9/daily/' || strftime(day, '%Y/%m/power_901_daily_%Y%m%d_') || file AS url
+FROM days, (VALUES ('geos', 'geos5124_utc.nc'), ('flux', 'flashflux_lst.nc')) k(kind, file)
+"""
