@@ -54,7 +54,7 @@ class PieceModel:
     """
 
     # Words and neighbour checks remembered by a task; further ones are computed each time.
-    REMEMBERED = 600_000
+    REMEMBERED = 200_000
 
     def __init__(self, serialized: bytes) -> None:
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)

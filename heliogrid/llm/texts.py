@@ -110,7 +110,7 @@ class WordIndex:
     it whatever the caller has stored by number.
     """
 
-    def __init__(self, limit: int = 600_000) -> None:
+    def __init__(self, limit: int = 200_000) -> None:
         self.limit = limit
         self.clear()
 
