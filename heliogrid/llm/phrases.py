@@ -33,7 +33,9 @@ MICRO = 1_000_000
 UNKNOWN = "und"
 
 # Text indexed at once, unless a single text is longer.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
+# Phrases handed on in one batch.
+BATCH_PHRASES = 50_000
 # Filters of frequent phrases have this many bits (8 MB) for any corpus. Phrases that share a bit cost work, never results.
 FILTER_BITS = 26
 
@@ -106,21 +108,24 @@ def count_phrases(docs: DataFrame, size: int, filters: list[np.ndarray]) -> Data
         waiting: defaultdict[str, list[bytes]] = defaultdict(list)
         held: defaultdict[str, int] = defaultdict(int)
 
-        def listed(lang: str) -> pa.RecordBatch:
+        def listed(lang: str) -> Iterator[pa.RecordBatch]:
             held.pop(lang)
             phrases, counts = Shard(lang, waiting.pop(lang), size).phrases(size, shared.value)
-            return pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), phrases, pa.array(counts, pa.int64())], names)
+            for at in range(0, len(counts), BATCH_PHRASES):
+                part = slice(at, at + BATCH_PHRASES)
+                n = len(counts[part])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, n), phrases[part], pa.array(counts[part], pa.int64())], names)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
                 waiting[lang].append(text)
                 held[lang] += len(text) + 1
                 if held[lang] > SHARD_BYTES:
-                    yield listed(lang)
+                    yield from listed(lang)
                 elif sum(held.values()) > 2 * SHARD_BYTES:  # many languages
-                    yield listed(max(held, key=held.get))
+                    yield from listed(max(held, key=held.get))
         for lang in list(held):
-            yield listed(lang)
+            yield from listed(lang)
 
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(run, "lang string, phrase string, n long")
     return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
