@@ -139,8 +139,11 @@ def link_fingerprints(fingerprints: DataFrame, distance: int = MAX_BITS, crowd:
     """
     if not 1 <= distance <= 2:
         raise ValueError("the distance must be 1 or 2 bits")
+    total = fingerprints.count()
+    if not total:
+        return fingerprints.sparkSession.createDataFrame([], "a long, b long")
     sample = fingerprints.orderBy(F.xxhash64("fp")).limit(SAMPLE_ROWS).toPandas()["fp"].to_numpy(np.int64)
-    parts = choose_parts(sample, fingerprints.count(), distance)
+    parts = choose_parts(sample, total, distance)
     keys = fingerprints.select("fp", F.explode(part_keys(F.col("fp"), parts)).alias("key")).select("fp", "key.*")
     crowded = cut_lineage(keys.groupBy("part", "value").count().where(F.col("count") > crowd).select("part", "value"))
     sparse = keys.join(crowded, ["part", "value"], "left_anti")

@@ -137,6 +137,10 @@ def test_word_probability_sums_all_segmentations():
     assert got[1, 0] == pytest.approx(math.log(p[b" abcdefgh"]))  # pieces of any length take part
 
 
+def test_no_documents_have_no_copies(spark):
+    assert simhash.near_duplicates(docs_of(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_linked_fingerprints_match_brute_force(spark):
     random = np.random.default_rng(3)
     values = {0}
