@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliogrid import schemas
 from heliogrid.plans import nowcast, points, reconcile, world_grid
 from heliogrid.sources import fetch, lake
-from heliogrid.sources.readings import append_readings, read_readings, readings_rows
+from heliogrid.sources.readings import append_readings, read_readings, readings_rows, replace_days
 from tests.oracle import assert_same
 
 CASES = [
@@ -90,11 +90,10 @@ def test_differing_days_are_repaired_once(spark, scratch):
     append_readings(rows.where(day != days[1]), path)  # one day is missing
     append_readings(rows.where(day == days[2]), path)  # one is there twice
     # one has another row in place of a repeat: as many rows and the same distinct ones
-    swapped = rows.where(day == days[3]).dropDuplicates(["lon"])
-    reconcile.replace_days(spark, geos.where(day == days[3]).dropDuplicates(["lon"]).unionByName(
-        geos.where((day == days[3]) & (F.col("lon") == 17.5))).unionByName(geos.where((day == days[3]) & (F.col("lon") == 18.5)).limit(1)),
-        path, schemas.GEOS, [days[3]])
-    assert swapped.count() == 3
+    fourth = geos.where(day == days[3])
+    once = fourth.dropDuplicates(["lon"])
+    swapped = once.unionByName(fourth.where("lon = 17.5")).unionByName(once.where("lon = 18.5"))
+    replace_days(spark, swapped, path, schemas.GEOS, [days[3]])
     found = {(r["kind"], str(r["day"])): (r["status"], r["lake_rows"], r["table_rows"])
              for r in reconcile.reconcile_readings(spark, f"{scratch}/lake", f"{scratch}/tables").collect()}
     assert found == {
