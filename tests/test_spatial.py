@@ -6,9 +6,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliogrid.operators.components import components
-from heliogrid.operators.nearest import nearest_on_sphere, nearest_planar
+from heliogrid.operators.nearest import nearest_candidates, nearest_on_sphere, nearest_planar
 from heliogrid.operators.radius import radius_join
 from heliogrid.functions.geo import EARTH_RADIUS_M
 
@@ -68,6 +69,28 @@ def test_nearest_planar_equals_brute_force_with_ties(spark, seed):
     assert got == _brute_nearest(left, right)
 
 
+@pytest.mark.parametrize("regular", [True, False])
+def test_far_points_meet_few_candidates(spark, regular):
+    rng = random.Random(8)
+    right = [(j / 2.0, k / 2.0) if regular else (rng.uniform(0, 50), rng.uniform(0, 50)) for j in range(100) for k in range(100)]
+    left = [(rng.uniform(-180, -60), rng.uniform(-90, 90)) for _ in range(200)]
+    l_df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(left)], "pid int, x double, y double")
+    r_df = spark.createDataFrame([(j, x, y) for j, (x, y) in enumerate(right)], "rid int, rx double, ry double")
+    pairs = nearest_candidates(l_df, r_df, [F.col("x"), F.col("y")], [F.col("rx"), F.col("ry")], 1.0).collect()
+    found = {}
+    for r in pairs:
+        found.setdefault(r["pid"], set()).add(r["rid"])
+    assert all(j in found[i] for i, j in _brute_nearest(dict(enumerate(left)), dict(enumerate(right))))
+    assert len(pairs) < 40 * len(left)  # of 10,000 right points for each
+
+
+def test_nearest_without_right_points(spark):
+    l_df = spark.createDataFrame([(0, 0.0, 0.0)], "pid int, x double, y double")
+    r_df = spark.createDataFrame([], "rid int, rx double, ry double")
+    assert nearest_planar(l_df, r_df, ["pid"], "x", "y", "rx", "ry").isEmpty()
+    assert nearest_on_sphere(l_df, r_df, ["pid"], "x", "y", "rx", "ry", 1000.0).isEmpty()
+
+
 def test_nearest_keeps_both_tied_points_and_respects_max_distance(spark):
     l_df = spark.createDataFrame([(0, 0.0, 0.0), (1, 50.0, 50.0)], "pid int, x double, y double")
     r_df = spark.createDataFrame([(10, 1.0, 0.0), (11, -1.0, 0.0)], "rid int, rx double, ry double")
