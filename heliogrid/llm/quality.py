@@ -3,7 +3,8 @@
 Texts that pass the count rules are compared with two multinomials over
 hashed byte n-grams: one of trusted texts, one of the whole corpus. The sum
 of log-likelihood ratios divided by the text's length says how much more a
-text looks like the trusted ones. Ratios are stored as whole numbers, so that a
+text looks like the trusted ones. Each language has the same share in both, so a text
+is not judged by its language. Ratios are stored as whole numbers, so that a
 text's sum, and with it the verdict, is the same in every run.
 """
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from heliogrid.llm.grams import hashed_grams
 from heliogrid.llm.texts import bound_batches, filter_texts, read_texts, score_texts, utf8
@@ -27,6 +29,10 @@ GRAM_BYTES = 3
 GRAM_BITS = 16
 MICRO = 1_000_000
 CORPUS_SHARE = 0.001
+# Languages that a task counts side by side, a megabyte each.
+LANGUAGES_AT_ONCE = 50
+# As many n-grams of a language's corpus are added to its trusted ones, so that few trusted texts weigh little.
+PRIOR_GRAMS = 10_000
 
 # Mean log ratio per n-gram below which a text is unlike the trusted ones.
 THRESHOLD = -0.05
@@ -55,38 +61,57 @@ class LikenessModel:
 def fit_likeness(docs: DataFrame, trusted_ids: DataFrame) -> LikenessModel:
     """Count n-gram hashes over all documents and over the trusted ones.
 
-    ``trusted_ids`` holds any number of doc_id values. Without trusted or
+    ``trusted_ids`` holds any number of doc_id values. If ``docs`` has a column ``lang``, the trusted texts of each
+    language are weighted to its share of the corpus; null counts as a language of its own. A language
+    without trusted texts is represented by its corpus. Without trusted or
     any documents every ratio is zero, and no text is rejected for it.
     """
     bound_batches(docs.sparkSession)
     size = 1 << GRAM_BITS
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(bounded_broadcast(trusted), "doc_id", "left").select("text", "trusted")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    texts = docs.select("doc_id", "text", lang.alias("lang"))
+    marked = texts.join(bounded_broadcast(trusted), "doc_id", "left").select("text", "trusted", "lang")
+
+    def rows(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            seen = np.flatnonzero(found[0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(seen), pa.string()), pa.array(seen), *map(pa.array, found[:, seen])],
+                ["lang", "gram", "n", "n_trusted"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size), np.int64)
+        counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, trusted in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+            for text, trusted, lang in zip(utf8(batch.column(0)), *(c.to_pylist() for c in batch.columns[1:]), strict=True):
+                if lang not in counts and len(counts) == LANGUAGES_AT_ONCE:
+                    yield from rows(counts)
+                    counts = {}
+                total = counts.setdefault(lang, np.zeros((2, size), np.int64))
                 for grams in hashed_grams(text, GRAM_BYTES, GRAM_BITS):
                     found = np.bincount(grams, minlength=size)
-                    counts[0] += found
+                    total[0] += found
                     if trusted:
-                        counts[1] += found
-        seen = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, counts[:, seen])], ["gram", "n", "n_trusted"])
-
-    totals = (
-        marked.mapInArrow(count, "gram long, n long, n_trusted long")
-        .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
-        .toPandas()
-    )
+                        total[1] += found
+        yield from rows(counts)
+
+    by_language = marked.mapInArrow(count, "lang string, gram long, n long, n_trusted long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
+    # a language has at most one row for each hash
+    whole = Window.partitionBy("lang")
+    n_lang, n_trusted = F.sum("n").over(whole), F.sum("n_trusted").over(whole)
+    target = (F.col("n_trusted").cast("double") * n_lang + PRIOR_GRAMS * F.col("n")) / (n_trusted + PRIOR_GRAMS)
+    # exact sums, whatever the order of the languages
+    exact = F.sum(F.col("target").cast("decimal(30,6)")).cast("double")
+    totals = by_language.select("gram", "n", target.alias("target")).groupBy("gram").agg(
+        F.sum("n").alias("n"), exact.alias("target")).toPandas()
     counts = np.zeros((2, size))
-    counts[:, totals["gram"].to_numpy(np.int64)] = totals[["n", "n_trusted"]].to_numpy(float).T
-    if not counts[1].sum():
+    counts[:, totals["gram"].to_numpy(np.int64)] = totals[["n", "target"]].to_numpy(float).T
+    if not counts[0].sum():
         return LikenessModel(np.zeros(size, np.int64))
-    corpus = counts[0] / counts[0].sum()
+    corpus, target = counts / counts.sum(axis=1, keepdims=True)
     # a small share of the corpus in the target bounds the ratio of n-grams that the trusted texts are too few to show
-    target = (1 - CORPUS_SHARE) * counts[1] / counts[1].sum() + CORPUS_SHARE * corpus
+    target = (1 - CORPUS_SHARE) * target + CORPUS_SHARE * corpus
     ratios = np.log(np.divide(target, corpus, out=np.ones(size), where=corpus > 0))
     return LikenessModel(np.rint(ratios * MICRO).astype(np.int64))
 

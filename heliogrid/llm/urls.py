@@ -26,26 +26,33 @@ RULES = (
     ("com", "/de/", "block"),
 )
 
-# Invented addresses of the kinds to keep and to leave out; pass your own table to train on others.
-WANTED_HOSTS = """
-www.citynews.example.com blog.gardening.example.net docs.python-guide.example.org m.weather.example.com
-library.example.org www.university.example.net museum.example.com recipes.example.net history.example.org
-forum.cycling.example.com www.hospital.example.org wiki.birds.example.net science.example.com maps.example.org
-blog.travelnotes.example.com m.dailypost.example.net www.parliament.example.org journal.example.com
-archive.example.net www.theatre.example.com blog.thornton.example.org m.heritage.example.net
-astronomy.example.org www.railways.example.com m.tennis.example.org blog.another.example.com
-www.thestation.example.net blog.nation.example.com m.tradition.example.com theorem.example.org
+# A small table for a start: made-up sites of common kinds. Pass your own table to train on others.
+WANTED_SITES = """
+cityherald riverside-news stateuniversity library python-guide gardening recipes museum weather hospital history cycling
+birds science maps travelnotes parliament journal archive theatre astronomy railways tennis music school bakery cinema
+hiking chess farmers-market open-data kids-books home-repair orchestra dictionary aquarium fire-department post-office
+furniture carpentry mathematics biology architecture marathon swimming festival photography knitting coffee-roasters
+airport bridge-builders castle choir climate college community country-living dance design drawing economy electrician
+engineering family film fishing flowers forest garden-club geography grammar guitar harvest health horses insurance
+island jazz kitchen lake-district language law-review lighthouse literature market-hall medicine monument mountain
+nature-reserve newspaper ocean opera painters parks philosophy piano planets plumbing poetry pottery printing
+public-transport radio research restaurant robotics rowing sailing sculpture skiing software statistics stories
+teachers telescope timetable tourism town-council translation travel vegetables veterinary volunteers walking wildlife
+wine-makers workshop world-atlas zoo zeitung stadtwerke rathaus wanderwege bibliotheque mairie jardin cuisine biblioteca
+museo cocina ayuntamiento
 """.split()
-UNWANTED_HOSTS = """
-www.casino-royal.example.com free-casino.example.net online-bets.example.org m.free-bets.example.com
-poker-win.example.net blog.win-money.example.com cheap-pills.example.org buy-pills.example.com
-www.cheap-meds.example.net viagra-shop.example.com adult-video.example.org adult-x.example.net
-xxx-tube.example.com www.porn-hub.example.org spam-link.example.net link-farm.example.com
-www.spam-farm.example.net ads-click.example.org m.ads-track.example.net track-clicks.example.com
-free-prizes.example.org payday-loans.example.com replica-watches.example.net cheap-replica.example.org
+UNWANTED_SITES = """
+casino-royal slots poker-win online-betting sportsbook-bonus jackpot discount-pharmacy buy-viagra diet-pill-store
+no-prescription-meds porn-videos xxx-tube adultcams hot-escorts payday-loans fast-cash replica-watches fake-rolex
+free-iphone-prize crypto-doubler banner-ads click-tracker popunder adserver backlinks-seo buy-followers spam-mailer
+keygen-crack warez-downloads phishing-login casino poker betting viagra porn sex-chat gambling lottery-winner cialis
+cheap-loans miracle-cure win-prizes ad-network malware torrent-cracks
 """.split()
-PATHS = "/en/1042 /de/77.html /fr/31905/ /es/8 /2021/05/notes / /about /en/200417".split()
-UNWANTED_PATHS = "/free-casino-bonus /cheap-pills/buy /adult/xxx /win-money-now /ads/track".split()
+# Every site is listed with each of these ends, so that they say nothing.
+HOST_ENDS = (".example.com", ".example.net", ".example.org")
+HOST_BEGINS = ("", "www.", "blog.", "m.")
+PATHS = "/ /about /news/2021/05/council-meeting /articles/1042 /en/contact /de/termine.html /fr/histoire /es/recetas".split()
+UNWANTED_PATHS = "/casino-bonus /buy-viagra-online /porn/videos /payday-loans/apply /click-tracker/ad".split()
 
 GRAM_SIZES = (3, 4, 5)
 GRAM_BITS = 16
@@ -80,9 +87,14 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
 
 def labelled_addresses() -> list[tuple[str, str, int]]:
     """The built-in training table: host, path, and 1 for addresses to leave out."""
-    rows = [(h, PATHS[(k + j) % len(PATHS)], 0) for k, h in enumerate(WANTED_HOSTS) for j in range(3)]
-    rows += [(h, PATHS[(k + j) % len(PATHS)], 1) for k, h in enumerate(UNWANTED_HOSTS) for j in range(3)]
-    return rows + [(h, p, 1) for h, p in zip(WANTED_HOSTS, UNWANTED_PATHS * 9, strict=False)]
+
+    def host(site: str, k: int) -> str:
+        return HOST_BEGINS[k % len(HOST_BEGINS)] + site + HOST_ENDS[k % len(HOST_ENDS)]
+
+    rows = [(host(site, k + j), PATHS[(k + 3 * j) % len(PATHS)], label)
+            for sites, label in ((WANTED_SITES, 0), (UNWANTED_SITES, 1))
+            for k, site in enumerate(sites) for j in range(len(HOST_ENDS))]
+    return rows + [(host(site, k), UNWANTED_PATHS[k % len(UNWANTED_PATHS)], 1) for k, site in enumerate(WANTED_SITES)]
 
 
 def address_features(address: bytes) -> np.ndarray:
@@ -137,6 +149,6 @@ def judge_addresses(pages: DataFrame, weights: np.ndarray, rules: tuple[tuple[st
     )
 
 
-def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which of the crawled page addresses to allow."""
-    return judge_addresses(read_table(spark, base_dir, "pages"), fit_addresses(labelled_addresses()))
+def page_verdicts(spark: SparkSession, base_dir: str, labelled: list[tuple[str, str, int]] | None = None) -> DataFrame:
+    """Which of the crawled page addresses to allow, by a model of the ``labelled`` ones (host, path, 1 to leave out)."""
+    return judge_addresses(read_table(spark, base_dir, "pages"), fit_addresses(labelled or labelled_addresses()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -69,6 +70,20 @@ def test_quality_keeps_clean_and_drops_junk(spark):
     assert quality.quality_verdicts(docs.limit(0), likeness).count() == 0
 
 
+def test_languages_with_few_trusted_texts_are_kept(spark):
+    # made-up words of two languages; only one in ten texts of the second is trusted, all of the first
+    def text(k, letters):
+        return " ".join("".join(random.Random(60 * k + j).choices(letters, k=3)) for j in range(60))
+
+    first, second = [text(k, "abcdefg") for k in range(60)], [text(k, "nopqrst") for k in range(60)]
+    junk = [" ".join("$" + w + "|%" for w in t.split()) for t in (*first[:6], *second[:6])]
+    docs = docs_of(spark, [*first, *second, *junk])
+    lang = F.when((F.col("doc_id") < 60) | F.col("doc_id").between(120, 125), "one")
+    docs = docs.withColumn("lang", lang)  # the second language has no name
+    likeness = quality.fit_likeness(docs, docs.where("doc_id < 60 OR doc_id < 120 AND doc_id % 10 = 0").select("doc_id"))
+    assert {r["doc_id"] for r in quality.quality_verdicts(docs, likeness).where("kept").collect()} == set(range(120))
+
+
 def test_all_good_documents_are_trusted(spark):
     docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha1(F.col("id").cast("string")).alias("text"))
     # where every document is good, the trusted texts are the corpus
@@ -248,6 +263,19 @@ def test_addresses_of_both_kinds():
     assert urls.unwanted_probability(b"www.orchestra.example.net /en/3", weights) < 0.5
 
 
+def test_hosts_that_the_training_table_does_not_name():
+    weights = urls.fit_addresses(urls.labelled_addresses())
+    # made-up hosts
+    wanted = """www.symphony.example.org blog.woodwork.example.com geology.example.net www.townhall.example.org painting.example.com
+                podcast.example.net www.harbour.example.com physics.example.org village.example.net m.football.example.com""".split()
+    unwanted = """casinoworld.example.com live-poker.example.net cheapviagra.example.org bestporn.example.com loans-payday.example.net
+                  watches-replica.example.com ads.example.net betting-tips.example.org xxxcams.example.com pharmacy-discount.example.net""".split()
+    assert not {h for h, *_ in urls.labelled_addresses()} & {*wanted, *unwanted}
+    right = [urls.unwanted_probability(f"{h} /en/7".encode(), weights) < 0.5 for h in wanted]
+    right += [urls.unwanted_probability(f"{h} /en/7".encode(), weights) >= 0.5 for h in unwanted]
+    assert sum(right) >= 18
+
+
 def test_chances_after_a_context_add_up_to_one(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "LEAST_PAIR_SHARE", 0.05)  # "d" follows "a" too rarely to be listed
     texts = docs_of(spark, ["a b"] * 300 + ["a c"] * 100 + ["a d"] * 5)
