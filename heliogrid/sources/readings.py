@@ -3,6 +3,11 @@
 Every load writes partitions of its own, named after it. So a load that runs again under
 the same name replaces what it wrote before, streams and batch loads share a
 table, and reloading a day touches no other day.
+
+A load that replaces days counts from the moment that a small record of it is written. The record, one file, names
+the partitions that the load replaces. So readers see a day's old rows or its new ones, never
+both. Read the table with :func:`read_readings`, which goes by the records; replaced partitions stay on disk,
+unread, until the table's retention rules remove them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,10 @@ from heliogrid.functions.keys import nan_to_null
 from heliogrid.sources.store import table_exists
 
 PARTITIONS = ["dt", "day", "load"]
+# Begins the names of loads that count only once they are recorded.
+REPLACING = "replace-"
+# One row for each partition that a load replaces, and one without a day for the load itself.
+RECORD_SCHEMA = "load string, day date, replaced string"
 
 
 def readings_rows(frame: DataFrame, kind: str) -> DataFrame:
@@ -48,7 +57,7 @@ def create_readings_table(spark: SparkSession, path: str, kind: str) -> None:
 
 def read_readings(spark: SparkSession, path: str, kind: str, days=None) -> DataFrame:
     """Rows of a readings table; with ``days``, only those days' folders are read."""
-    rows = _read_partitioned(spark, path, kind)
+    rows = _current(spark, path, kind)
     if days is not None:
         rows = rows.where(F.col("day").isin([to_day(d) for d in days]))
     return rows.select(*schemas.readings_schema(kind).names)
@@ -74,41 +83,44 @@ def append_readings(rows: DataFrame, path: str, load: str | None = None) -> None
 def replace_days(spark: SparkSession, batch: DataFrame, path: str, kind: str, days) -> DataFrame:
     """Make the chosen days of the table hold exactly ``batch``'s rows of those days.
 
-    The new rows are written first, then the days' earlier loads are emptied. After a stop in
-    between, a day holds both until the job runs again; no row is ever lost. Other days are not
-    touched. Returns the rows that were loaded.
+    The new rows are written first and take the old ones' place in one step, so a stop at any time leaves
+    either the old days or the new ones. Other days are not touched. Returns the rows that were loaded.
     """
     chosen = sorted({to_day(d) for d in days})
     create_readings_table(spark, path, kind)
     if not chosen:
         return spark.createDataFrame([], schemas.readings_schema(kind))
-    load = f"days-{uuid.uuid4().hex}"
+    load = f"{REPLACING}{uuid.uuid4().hex}"
     append_readings(readings_rows(batch.where(F.to_date("time").isin(chosen)), kind), path, load)
-    table = _read_partitioned(spark, path, kind)
-    earlier = table.where(F.col("day").isin(chosen) & (F.col("load") != load)).select(*PARTITIONS).distinct().collect()
-    if earlier:
-        _empty_partitions(spark, path, kind, [tuple(r) for r in earlier])
-    return _read_partitioned(spark, path, kind).where(F.col("load") == load).select(*schemas.readings_schema(kind).names)
+    earlier = _current(spark, path, kind).where(F.col("day").isin(chosen)).select("day", "load").distinct().collect()
+    _record(spark, path, load, [(r["day"], r["load"]) for r in earlier])
+    return _stored_rows(spark, path, kind).where(F.col("load") == load).select(*schemas.readings_schema(kind).names)
 
 
 def _stored_schema(kind: str):
     return schemas.readings_schema(kind).add("day", "date").add("load", "string")
 
 
-def _read_partitioned(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(_stored_schema(kind)).parquet(path)
 
 
-def _empty_partitions(spark: SparkSession, path: str, kind: str, partitions: list[tuple[dt.date, dt.date, str]]) -> None:
-    """Overwrite whole partitions with no rows."""
-    name = f"heliogrid_readings_{uuid.uuid4().hex}"
-    fields = _stored_schema(kind).fields
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields if f.name not in PARTITIONS)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{path}'")
-    try:
-        for month, day, load in partitions:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (dt = DATE'{month}', day = DATE'{day}', load = '{load}') "
-                      f"SELECT {nothing} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _records_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_loads/replacements"  # hidden from readers of the table's folder
+
+
+def _record(spark: SparkSession, path: str, load: str, replaced: list[tuple[dt.date, str]]) -> None:
+    """Let a replacing load count from now on, and the partitions (day, load) that it replaces no longer."""
+    rows = [(load, None, None)] + [(load, day, old) for day, old in replaced]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(_records_path(path))
+
+
+def _current(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Rows of the partitions that count; the others are not read."""
+    records = _records_path(path)
+    # records before files: a load that is recorded in between is not seen yet, and what it replaces still is
+    recorded = spark.read.schema(RECORD_SCHEMA).parquet(records).collect() if table_exists(spark, records) else []
+    counts = ~F.col("load").startswith(REPLACING) | F.col("load").isin(sorted({r["load"] for r in recorded}))
+    replaced = sorted({f"{r['day']}/{r['replaced']}" for r in recorded if r["day"]})
+    replaced_now = F.concat_ws("/", F.col("day").cast("string"), F.col("load")).isin(replaced)
+    return _stored_rows(spark, path, kind).where(counts & ~replaced_now)

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliogrid import schemas
 from heliogrid.plans import jobs
@@ -89,6 +90,21 @@ def test_replace_days_keeps_other_days_and_is_idempotent(spark, scratch):
         assert by_day == {d[0]: [1.0, 1.0], d[1]: [9.0]}  # August emptied, July 13 kept
 
 
+def test_replaced_partitions_are_not_read_and_results_in_use_stay(spark, scratch):
+    table, day = f"{scratch}/t", dt.date(2022, 7, 14)
+    append_readings(readings_rows(spark.createDataFrame(_rows(day, 3), GEOS_DDL), schemas.GEOS), table)
+    before = read_readings(spark, table, schemas.GEOS)
+    replace_days(spark, spark.createDataFrame(_rows(day, 1, value=9.0), GEOS_DDL), table, schemas.GEOS, [day])
+    assert before.count() == 3
+    after = read_readings(spark, table, schemas.GEOS)
+    assert after.select(F.input_file_name()).distinct().count() == after.count() == 1
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "load" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    # rows that arrive for the day later are added to it
+    append_readings(readings_rows(spark.createDataFrame(_rows(day, 2), GEOS_DDL), schemas.GEOS), table)
+    assert read_readings(spark, table, schemas.GEOS).count() == 3
+
+
 def test_backfill_resumes_after_a_stop_without_duplicates(spark, scratch, monkeypatch):
     src = f"{scratch}/src"
     d1, d2 = dt.date(2022, 1, 30), dt.date(2022, 2, 2)

@@ -130,13 +130,13 @@ def test_streams_and_batch_loads_share_a_readings_table(spark, scratch, monkeypa
     stream()
     readings.append_readings(readings.readings_rows(spark.createDataFrame([_geos(2, 0.5, 0.0)], GEOS_DDL), schemas.GEOS), table)
     assert days() == [(2, 0.0), (2, 0.0), (3, 0.0)]
-    # a stop before the old rows go leaves them beside the new ones; running again gives the right day
+    # a stop before the new rows count leaves the old ones; running again gives the right day
     new = spark.createDataFrame([_geos(2, 0.0, 1.0)], GEOS_DDL)
     with monkeypatch.context() as m:
-        m.setattr(readings, "_empty_partitions", lambda *args: 1 / 0)
+        m.setattr(readings, "_record", lambda *args: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             readings.replace_days(spark, new, table, schemas.GEOS, ["2022-01-02"])
-    assert len(days()) == 4
+    assert days() == [(2, 0.0), (2, 0.0), (3, 0.0)]
     for _ in range(2):
         readings.replace_days(spark, new, table, schemas.GEOS, ["2022-01-02"])
         assert days() == [(2, 1.0), (3, 0.0)]
