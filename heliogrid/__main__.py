@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliogrid.plans import cities, forecast, grid, jobs, models, nearest, points, profile, quality, views
 from heliogrid.session import build_session, prepare
 from heliogrid.sources import fetch
+from heliogrid.sources.store import read_current
 from heliogrid.streaming import city_tables, point_stream, readings_stream
 
 
@@ -29,7 +30,7 @@ def fetch_sources(spark: SparkSession, landing: str, template: str | dict[str, s
 
 def daily_refresh(spark: SparkSession, source_root: str, cities_table: str, **params) -> DataFrame:
     """The daily run, with the cities read from a table."""
-    return jobs.daily_refresh(spark, source_root, cities=spark.read.parquet(cities_table), **params)
+    return jobs.daily_refresh(spark, source_root, cities=read_current(spark, cities_table), **params)
 
 
 JOBS = {

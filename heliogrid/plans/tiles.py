@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliogrid import schemas
 from heliogrid.functions.keys import kelvin_to_celsius, nan_to_null
 from heliogrid.session import prepare, workspace
-from heliogrid.sources.store import replace_table
+from heliogrid.sources.store import read_current, replace_table
 from heliogrid.sources.tables import read_grid
 
 DEEPEST_ZOOM = 8
@@ -69,7 +69,7 @@ def read_tiles(spark: SparkSession, path: str, zoom: int, xs: range, ys: range)
     shift = max(0, zoom - AREA_ZOOM)
     areas = [f"{x}-{y}" for x in sorted({x >> shift for x in xs}) for y in sorted({y >> shift for y in ys})]
     inside = F.col("x").between(xs[0], xs[-1]) & F.col("y").between(ys[0], ys[-1])
-    return spark.read.parquet(path).where((F.col("zoom") == zoom) & F.col("area").isin(areas) & inside).select(*COLUMNS)
+    return read_current(spark, path).where((F.col("zoom") == zoom) & F.col("area").isin(areas) & inside).select(*COLUMNS)
 
 
 def map_tiles(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

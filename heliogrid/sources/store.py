@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the whole table at ``path`` (previous contents replaced) and read it back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the new version of the table at ``path`` and return it.
+
+    A version becomes the table's current one in one step, by an empty file of its name that is made when all its rows are
+    written. So a stop leaves the earlier version current, and results that still read an earlier version stay readable.
+    Earlier versions stay on disk until the table's retention rules remove them. Read the table with :func:`read_current`.
+    """
+    spark = df.sparkSession
+    latest = _current_version(spark, path)
+    name = f"{int(latest.split('-')[0]) + 1 if latest else 1:08d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(_version_path(path, name))
+    folder, fs = _file_system(spark, f"{path.rstrip('/')}/current/{name}")
+    fs.create(folder, False).close()
+    return spark.read.parquet(_version_path(path, name))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current version of a table that :func:`replace_table` writes, or a plain Parquet table."""
+    latest = _current_version(spark, path)
+    return spark.read.parquet(_version_path(path, latest) if latest else path)
+
+
+def _version_path(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}/versions/{name}"
+
+
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    folder, fs = _file_system(spark, f"{path.rstrip('/')}/current")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max(names, default=None)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -23,10 +51,14 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.createDataFrame([], schema)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path as an object of Hadoop's file systems, and the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -50,9 +82,7 @@ def list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
@@ -65,8 +95,6 @@ def upsert_partitions(updates: DataFrame, table_path: str, keys: list[str], part
     plus the updates), staged, and then written over the table with dynamic
     partition overwrite. Running the same updates twice gives the same table.
     """
-    import uuid
-
     spark = updates.sparkSession
     parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not parts:

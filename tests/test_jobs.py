@@ -14,6 +14,7 @@ from heliogrid.plans import jobs
 from heliogrid.sources import lake
 from heliogrid.sources.fetch import fetch_files, manifest
 from heliogrid.sources.readings import append_readings, read_readings, readings_rows, replace_days
+from heliogrid.sources.store import read_current, replace_table
 
 GEOS_DDL = "time timestamp, lat double, lon double, " + ", ".join(f"{v} double" for v in schemas.GEOS_VARIABLES)
 FLUX_DDL = "time timestamp, lat double, lon double, " + ", ".join(f"{v} double" for v in schemas.FLUX_VARIABLES)
@@ -70,7 +71,7 @@ def test_load_from_lake_projects_and_appends(spark, scratch):
     jobs.load_from_lake(spark, lake_root, table, schemas.GEOS, "2022-01-02", "2022-01-05", report_path=f"{scratch}/absent")
     t = read_readings(spark, table, schemas.GEOS)
     assert t.count() == 8 and t.columns == [f.name for f in schemas.readings_schema(schemas.GEOS).fields]
-    assert {r["day"] for r in spark.read.parquet(f"{scratch}/absent").collect()} == {dt.date(2022, 1, 4)}
+    assert {r["day"] for r in read_current(spark, f"{scratch}/absent").collect()} == {dt.date(2022, 1, 4)}
     jobs.load_from_lake(spark, lake_root, table, schemas.GEOS, "2022-01-02", "2022-01-02")
     assert read_readings(spark, table, schemas.GEOS).count() == 11
 
@@ -209,3 +210,14 @@ def test_each_kind_may_have_its_own_address(spark):
                      "2022-01-02", "2022-01-02")
     assert sorted(r["url"] for r in files.collect()) == [
         "https://example.invalid/a_20220102.nc", "https://example.invalid/b/20220102.nc"]
+
+
+def test_replacing_a_table_keeps_results_in_use(spark, scratch):
+    table = f"{scratch}/model"
+    first = replace_table(spark.range(3), table)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):  # a stop while the new version is being written
+        replace_table(spark.range(5).selectExpr("1 DIV (id - 4) AS id"), table)
+    assert read_current(spark, table).count() == 3
+    second = replace_table(read_current(spark, table).selectExpr("id + 10 AS id"), table)  # made from the table itself
+    assert {r["id"] for r in first.collect()} == {0, 1, 2} and {r["id"] for r in second.collect()} == {10, 11, 12}
+    assert {r["id"] for r in read_current(spark, table).collect()} == {10, 11, 12}

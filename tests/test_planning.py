@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliogrid.plans import lulls, requests, tiles
+from heliogrid.sources.store import read_current
 from tests.oracle import assert_same
 
 CASES = [
@@ -51,7 +52,7 @@ def test_one_area_leaves_the_rest_unread(spark, sf001, scratch):
     area = tiles.read_tiles(spark, path, 6, range(tile["x"], tile["x"] + 1), range(tile["y"], tile["y"] + 1))
     assert area.count() == layer.where(F.expr(f"zoom = 6 AND x = {tile['x']} AND y = {tile['y']}")).count() > 0
     files = area.select(F.input_file_name()).distinct().count()
-    assert files == 1 < spark.read.parquet(path).select(F.input_file_name()).distinct().count()
+    assert files == 1 < read_current(spark, path).select(F.input_file_name()).distinct().count()
     filters = area._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert "zoom" in filters and "area" in filters
 

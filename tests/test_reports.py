@@ -13,6 +13,7 @@ from heliogrid import schemas
 from heliogrid.plans import forecast, grid, points, profile, quality, views
 from heliogrid.plans.quality import late_days_frame
 from heliogrid.sources.point_json import parse_replies
+from heliogrid.sources.store import read_current
 from tests.oracle import duck_rows
 
 
@@ -61,7 +62,7 @@ def test_conform_types_writes_cast_tables(spark, sf001, scratch):
     rows = {(r["table_name"], r["column_name"]): r for r in profile.conform_types(spark, sf001, root=scratch).collect()}
     assert rows[("point_responses", "status")]["warehouse_type"] == "INTEGER"
     assert rows[("geos_grid", "time")]["position"] == 1 and rows[("geos_grid", "time")]["warehouse_type"] == "TIMESTAMP"
-    written = spark.read.parquet(f"{scratch}/conformed/point_responses")
+    written = read_current(spark, f"{scratch}/conformed/point_responses")
     assert dict(written.dtypes)["status"] == "bigint"
     assert written.count() == spark.read.parquet(os.path.join(sf001, "point_responses.parquet")).count()
 
@@ -78,7 +79,7 @@ def test_late_days_are_those_landing_after_a_later_day(spark, scratch):
 
 def test_model_checks_list_failing_keys(spark, sf001, scratch):
     summary = {(r["model"], r["check"]): r["failures"] for r in quality.model_checks(spark, sf001, root=scratch).collect()}
-    failing = spark.read.parquet(f"{scratch}/model_check_failures")
+    failing = read_current(spark, f"{scratch}/model_check_failures")
     for model in ("city_flux_model", "city_geos_model"):
         assert summary[(model, "not_null")] == 0
         assert summary[(model, "unique")] == failing.where(F.col("model") == model).count() > 0
