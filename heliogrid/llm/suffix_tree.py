@@ -1,211 +1,230 @@
 """Score texts with a probabilistic suffix tree over words, beside a plain word frequency model.
 
 The tree predicts each word from the longest listed context of words before it. Contexts
-grow one word at a time: a longer context is looked at only if it makes up a fixed
-share of all tokens, and listed only if what follows it differs enough from what follows the
+grow one word at a time: a longer context is looked at if it was used often enough to learn from,
+and listed if what follows it differs enough from what follows the
 context without its first word. Its counts are discounted, and the freed share,
-with that of symbols too rare to list, follows the shorter context. The least share bounds the number of contexts, whatever the size
-of the corpus, while their counts cover every training text. Words that are not frequent enough
+with that of symbols too rare to list, follows the shorter context. Both limits are numbers of uses, not
+shares, so whatever a small corpus teaches is also learned within a large one. Words that are not frequent enough
 to be symbols of the tree are grouped by their endings, and share their group's
 chance by frequency.
 
-Word counts can outgrow any single machine's memory, so they are never sent
-out whole. Texts are scored in blocks, and each block gets the counts of just its own words.
+Word counts and tree can outgrow any single machine's memory, so they are tables and never sent
+out whole. Texts are scored in blocks, and each block gets the entries of just its own words and rows of words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from heliogrid.llm.codes import BEGIN_MARK, END_MARK, ENDINGS, code_filter, marked_texts, passes, word_codes
 from heliogrid.llm.storage import stored
 from heliogrid.llm.texts import bound_batches, fold, read_texts, utf8
 
-# Share of all tokens from which a word is a symbol, and a row of words a context; bounds their numbers.
-LEAST_SHARE = 1e-4
+# Uses from which a word is a symbol, and a row of words a context.
+LEAST_USES = 200
 LONGEST_CONTEXT = 2
-# Share of all tokens from which a symbol after a context has a chance of its own there; bounds the tree's size.
-LEAST_PAIR_SHARE = 2e-7
-# Groups of the words that are not symbols, by their last two bytes.
-ENDINGS = 64
+# Uses from which a symbol after a context has a chance of its own there.
+LEAST_AFTER = 2
 DISCOUNT = 0.75
 # Gain in log-likelihood over the shorter context that lists a context.
 LEAST_GAIN = 50.0
 # Rows of one file that are scored together.
 BLOCK_ROWS = 8192
+# Text that a task holds at once, unless a single batch is longer.
+HELD_BYTES = 40 << 20
 
-BEGIN, END, FIRST_ENDING = 0, 1, 2
-BASE = 1 << 15  # more than there are symbols
-OTHERS = BASE - 1  # stands for all the rarer symbols after a context
+BEGIN, END = (word_codes(mark)[0][0] for mark in (BEGIN_MARK, END_MARK))
+# Symbols of the groups of rare words.
+GROUPS = word_codes(b" ".join(END_MARK + b"%d" % k for k in range(ENDINGS)))[0]
 
 
-class Symbols(dict):
-    """Number of each word's symbol; words that are not listed have that of their ending.
+def symbols_of(codes: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Symbol of each word: its own code if it passes the filter of frequent words, else that of its group."""
+    own = passes(frequent, codes) | (codes == BEGIN) | (codes == END)
+    return np.where(own, codes, GROUPS[endings])
 
-    A task remembers such words up to a bound.
-    """
 
-    REMEMBERED = 400_000
+def rows_of_symbols(symbols: np.ndarray) -> list[np.ndarray]:
+    """Codes of the rows of 1, 2, ... symbols that begin at each place, up to a longest context and one more."""
+    rows = [symbols]
+    for length in range(1, LONGEST_CONTEXT + 1):
+        rows.append((rows[-1][:-1] >> np.uint64(2 * length - 1)) ^ rows[-1][1:])
+    return rows
 
-    def __missing__(self, word: bytes) -> int:
-        symbol = FIRST_ENDING + crc32(word[-2:]) % ENDINGS
-        if len(self) < self.REMEMBERED:
-            self[word] = symbol
-        return symbol
 
-    def row(self, words: list[bytes]) -> np.ndarray:
-        """Symbols of a text, with one for its beginning and one for its end."""
-        out = np.empty(len(words) + 2, np.int64)
-        out[0], out[-1] = BEGIN, END
-        out[1:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return out
+def row_code(context: str, shorter: str, length: int) -> Column:
+    """The same code from a row without its last and without its first symbol."""
+    return F.shiftrightunsigned(context, 2 * length - 1).bitwiseXOR(F.col(shorter))
 
 
-def contexts_before(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Number of the context of ``length`` symbols before each symbol from position ``length`` on."""
-    code = np.zeros(max(0, len(symbols) - length), np.int64)
-    for k in range(length):
-        code = code * BASE + symbols[k : k + len(code)]
-    return code
+def blocks_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes], list[bytes]]]:
+    """Training texts and others of each block (columns block, training, text); a block may come in several parts."""
+    held, size = defaultdict(lambda: ([], [])), 0
+    for batch in batches:
+        texts = utf8(batch.column(2))
+        for block, training, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts, strict=True):
+            if block not in held and size > HELD_BYTES // 4:
+                yield from ((b, *t) for b, t in held.items())
+                held.clear()
+                size = 0
+            held[block][not training].append(text)
+            size += len(text)
+        if size > HELD_BYTES:
+            yield from ((b, *t) for b, t in held.items())
+            held.clear()
+            size = 0
+    yield from ((b, *t) for b, t in held.items())
 
 
-@dataclass
-class SuffixTree:
-    """Listed contexts of each length: chances (log10) of the symbols seen after them, and steps for others.
+def signed(codes: np.ndarray) -> pa.Array:
+    return pa.array(codes.view(np.int64))
 
-    A context is the number that its symbols form as digits, the latest one last.
-    """
 
-    alone: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-    def chances(self, contexts: np.ndarray, symbols: np.ndarray, length: int = LONGEST_CONTEXT) -> np.ndarray:
-        """Chance of each symbol after the longest listed ending of its context of ``length`` symbols."""
-        total = np.zeros(len(symbols))
-        left = np.arange(len(symbols))
-        for size in range(min(length, len(self.levels)), 0, -1):
-            pairs, after, listed, step = self.levels[size - 1]
-            context = contexts[left] % BASE**size
-            at, found = look_up(pairs, context * BASE + symbols[left])
-            total[left[found]] += after[at[found]]
-            left, context = left[~found], context[~found]
-            at, found = look_up(listed, context)
-            total[left[found]] += step[at[found]]
-        total[left] += self.alone[symbols[left]]
-        return total
+def counted(**columns: np.ndarray) -> pa.Table:
+    """Distinct rows with their number ``n``."""
+    rows = pa.table({name: signed(c) if c.dtype == np.uint64 else pa.array(c) for name, c in columns.items()})
+    return rows.group_by([*columns], use_threads=False).aggregate([([], "count_all")]).rename_columns([*columns, "n"])
 
 
-def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted values in sorted keys, and whether they are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+def block_words(docs: DataFrame) -> DataFrame:
+    """Words of each block with their number of uses in training texts (0 in a row for the others)."""
+    names = ["word", "ending", "n"]
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, *texts in blocks_of_texts(batches):
+            for part, training in zip(texts, (1, 0), strict=True):
+                codes, endings = word_codes(marked_texts(part))
+                words = (codes != BEGIN) & (codes != END)
+                found = counted(word=codes[words], ending=endings[words])
+                columns = [found["word"].combine_chunks(), found["ending"].combine_chunks().cast(pa.int32()),
+                           pa.array(found["n"].to_numpy() * training)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-def count_after(texts: DataFrame, symbols: Symbols, length: int, contexts: np.ndarray | None, least: float) -> pd.DataFrame:
-    """How often each symbol follows each of the given contexts (all, if None) in the texts.
+    return docs.select("block", "training", "text").mapInArrow(count, "word long, ending int, n long")
 
-    Symbols that follow a context fewer than ``least`` times are added up as ``OTHERS``.
+
+def count_after(texts: DataFrame, frequent: np.ndarray, length: int, candidates: np.ndarray | None) -> DataFrame:
+    """How often each symbol follows each context of ``length`` symbols that passes the filter (all, if None).
+
+    Returns the context, the row of symbols without its first one, and the count, if it is not too low to be listed.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((symbols, contexts))
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, candidates))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, contexts = shared.value
-        total, held, size = pd.Series([], np.zeros(0, np.int64), np.int64), [], 0
+        frequent, candidates = shared.value
+        for _, part, _ in blocks_of_texts(batches):
+            symbols = symbols_of(*word_codes(marked_texts(part)), frequent)
+            rows = rows_of_symbols(symbols)[length - 1]
+            chosen = symbols[length:] != BEGIN
+            if candidates is not None:
+                chosen &= passes(candidates, rows[:-1])
+            yield from counted(context=rows[:-1][chosen], shorter=rows[1:][chosen]).to_batches()
 
-        def merged() -> pd.Series:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pd.concat([total, pd.Series(n, pairs)]).groupby(level=0).sum()
+    marked = texts.select(F.lit(0).cast("long").alias("block"), F.lit(True).alias("training"), "text")
+    found = marked.mapInArrow(count, "context long, shorter long, n long")
+    return found.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_AFTER)
 
-        for batch in batches:
-            for text in utf8(batch.column(0)):
-                row = symbols.row(text.lower().split())
-                context = contexts_before(row, length)
-                pairs = context * BASE + row[length:]
-                held.append(pairs if contexts is None else pairs[look_up(contexts, context)[1]])
-                size += len(held[-1])
-            if size > 2_000_000:
-                total, held, size = merged(), [], 0
-        if held:
-            total = merged()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(total.index.to_numpy(np.int64)), pa.array(total.to_numpy(np.int64))], ["pair", "n"])
-
-    found = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    pair = F.when(F.col("n") >= least, F.col("pair")).otherwise(F.col("pair") - F.col("pair") % BASE + OTHERS)
-    return found.select(pair.alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
-
-
-def grow_tree(texts: DataFrame, symbols: Symbols, alone: np.ndarray, n_tokens: int) -> SuffixTree:
+
+def grow_tree(texts: DataFrame, frequent: np.ndarray, alone: DataFrame) -> DataFrame:
     """List contexts of growing length, from counts over all the given texts.
 
-    ``alone`` is each symbol's chance without a context.
+    ``alone`` has each symbol's code, uses n and chance without a context. Returns, by the code of a row of symbols,
+    ``after``: the chance (log10) of its last symbol after the others, if they are a listed context that lists it, and
+    ``step``: if the row is a listed context, the factor (log10) of the shorter one's chance for symbols that it does not list.
     """
-    tree = SuffixTree(np.log10(alone), [])
-    candidates: np.ndarray | None = None
+    level, candidates, entries = alone, None, []
     for length in range(1, LONGEST_CONTEXT + 1):
-        counts = count_after(texts, symbols, length, candidates, LEAST_PAIR_SHARE * n_tokens)
-        pairs, n = counts["pair"].to_numpy(np.int64), counts["n"].to_numpy(float)
-        contexts, place = np.unique(pairs // BASE, return_inverse=True)
-        total = np.bincount(place, n, len(contexts))
-        single = pairs % BASE != OTHERS
-        shorter = np.zeros(len(pairs))
-        shorter[single] = 10 ** tree.chances(pairs[single] // BASE, pairs[single] % BASE, length - 1)
-        rest = 1 - np.bincount(place, shorter, len(contexts))
-        shorter[~single] = np.maximum(rest, 1e-9)[place[~single]]
-        gain = np.bincount(place, n * np.log(n / total[place] / shorter), len(contexts))
-        listed = (total >= LEAST_SHARE * n_tokens) & (gain >= LEAST_GAIN)
-        own = np.where(single, n - DISCOUNT, 0.0) / total[place]
-        freed = 1 - np.bincount(place, own, len(contexts))
-        chance = own + freed[place] * shorter
-        kept = listed[place] & single
-        tree.levels.append((pairs[kept], np.log10(chance[kept]), contexts[listed], np.log10(freed[listed])))
-        # a frequent row of symbols, unless it ends the text, is a context to look at next
-        candidates = pairs[(n >= LEAST_SHARE * n_tokens) & (pairs % BASE != END) & single]
-        if not len(candidates):
-            break
-    return tree
+        contexts = level.where(F.col("n") >= LEAST_USES).select(F.col("code").alias("context"), F.col("n").alias("total"))
+        if length > 1:
+            candidates = code_filter(contexts)
+        less = level.select(F.col("code").alias("shorter"), F.col("chance").alias("less"))
+        found = stored(count_after(texts, frequent, length, candidates).join(less, "shorter").join(contexts, "context"))
+        sums = found.groupBy("context", "total").agg(
+            F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum("less").alias("covered"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("less"))).alias("gained"))
+        rest = F.col("total") - F.col("seen")
+        gain = F.col("gained") - F.col("total") * F.log("total") + F.when(
+            rest > 0, rest * F.log(rest / F.greatest(1 - F.col("covered"), F.lit(1e-9)))).otherwise(0)
+        listed = stored(sums.where(gain >= LEAST_GAIN).select("context", ((rest + DISCOUNT * F.col("kinds")) / F.col("total")).alias("freed")))
+        own = (F.col("n") - DISCOUNT) / F.col("total") + F.col("freed") * F.col("less")
+        level = found.join(listed, "context", "left").select(
+            row_code("context", "shorter", length).alias("code"), "n", F.coalesce(own, "less").alias("chance"),
+            F.col("freed").isNotNull().alias("listed"))
+        if length < LONGEST_CONTEXT:
+            level = stored(level)
+        entries += [level.where("listed").select("code", F.log10("chance").alias("after"), F.lit(None).cast("double").alias("step")),
+                    listed.select(F.col("context").alias("code"), F.lit(None).cast("double").alias("after"), F.log10("freed").alias("step"))]
+    tree = entries[0]
+    for more in entries[1:]:
+        tree = tree.unionByName(more)
+    return tree.groupBy("code").agg(F.max("after").cast("float").alias("after"), F.max("step").cast("float").alias("step"))
+
+
+def entries_of_blocks(docs: DataFrame, frequent: np.ndarray, entries: DataFrame) -> DataFrame:
+    """The entries (by code) for the words and rows of symbols in each block."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, code_filter(entries.select("code"))))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, known = shared.value
+        for block, *texts in blocks_of_texts(batches):
+            codes, endings = word_codes(marked_texts(texts[0] + texts[1]))
+            _, *rows = rows_of_symbols(symbols_of(codes, endings, frequent))
+            for sought in (np.concatenate([codes, GROUPS]), *rows):  # every symbol is a word or a group
+                found = distinct(sought[passes(known, sought)])
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(found)), signed(found)], ["block", "code"])
+
+    return docs.select("block", "training", "text").mapInArrow(find, "block long, code long").join(entries, "code")
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return codes[np.diff(codes, prepend=~codes[:1]) != 0]
 
 
-def block_words(docs: DataFrame) -> DataFrame:
-    """Words of each block with their number of uses in training texts (0 if only others have them)."""
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted values in sorted keys, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
-    def rows(block: int, counts: Counter, others: set) -> pa.RecordBatch:
-        words = [*counts, *(others - counts.keys())]
-        uses = np.zeros(len(words), np.int64)
-        uses[: len(counts)] = np.fromiter(counts.values(), np.int64, len(counts))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), block)), pa.array(words, pa.binary()), pa.array(uses)], ["block", "word", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts, others = None, Counter(), set()
-        for batch in batches:
-            columns = batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))
-            for block, training, text in zip(*columns, strict=True):
-                if block != current and current is not None:
-                    yield rows(current, counts, others)
-                    counts, others = Counter(), set()
-                current = block
-                words = text.lower().split()
-                if training:
-                    counts.update(words)
-                else:
-                    others.update(words)
-        if current is not None:
-            yield rows(current, counts, others)
-
-    return docs.select("block", "training", "text").mapInArrow(count, "block long, word binary, n long")
+class Entries:
+    """Values by code."""
+
+    def __init__(self, codes: pa.ChunkedArray, values: pa.ChunkedArray) -> None:
+        there = values.is_valid()
+        codes, values = codes.filter(there).to_numpy().view(np.uint64), values.filter(there).to_numpy()
+        order = np.argsort(codes)
+        self.codes, self.values = codes[order], values[order]
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which codes have a value, and those values."""
+        at, found = look_up(self.codes, codes)
+        return found, self.values[at[found]]
+
+
+def chances(symbols: np.ndarray, at: np.ndarray, alone: np.ndarray, after: Entries, step: Entries) -> np.ndarray:
+    """Chance (log10) of the symbols at some places after the longest listed context before each; ``alone`` is without one."""
+    rows, total = rows_of_symbols(symbols), np.zeros(len(at))
+    left = np.arange(len(at))
+    for length in range(LONGEST_CONTEXT, 0, -1):
+        found, values = after.find(rows[length][at[left] - length])
+        total[left[found]] += values
+        left = left[~found]
+        found, values = step.find(rows[length - 1][at[left] - length])
+        total[left[found]] += values
+    total[left] += alone[left]
+    return total
 
 
 def score_documents(docs: DataFrame, block: Column | None = None) -> DataFrame:
@@ -221,67 +240,68 @@ def score_documents(docs: DataFrame, block: Column | None = None) -> DataFrame:
     if block is None:
         block = F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() // BLOCK_ROWS + 1))
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"), block.alias("block"))
-    uses = stored(block_words(docs))
-    words = stored(uses.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"))
+    words = stored(block_words(docs).groupBy("word", "ending").agg(F.sum("n").alias("n"), F.count("*").alias("places")).where("n > 0"))
     ends = docs.where("training").count()
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     n_tokens, n_distinct = size["n"] + ends, size["distinct"] + (ends > 0)
     base = n_tokens + n_distinct + 1
 
-    frequent = [bytes(r["word"]) for r in words.where(F.col("n") >= F.lit(LEAST_SHARE * n_tokens)).collect()]
-    symbols = Symbols({w: FIRST_ENDING + ENDINGS + k for k, w in enumerate(sorted(frequent))})
-    alone = np.full(FIRST_ENDING + ENDINGS + len(symbols), 1 / base)
-    alone[END] = (ends + 1) / base
-    for row in symbol_sums(words, symbols).collect():
-        alone[row["symbol"]] = row["n"] / base
-    tree = grow_tree(docs.where("training"), symbols, alone, max(1, n_tokens))
-    shared = spark.sparkContext.broadcast((symbols, tree))
-
-    counts = uses.select("block", "word").join(words, "word", "left").select(
-        "block", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    frequent = code_filter(words.where(F.col("n") >= LEAST_USES).select("word"))
+    marks = spark.createDataFrame([(int(c.view(np.int64)), ends, (ends + 1) / base) for c in (BEGIN, END)], "code long, n long, chance double")
+    alone = stored(symbol_sums(words, frequent).select("code", "n", ((F.col("n") + F.col("kinds")) / base).alias("chance")).unionByName(marks))
+    groups = {r["code"]: r["chance"] for r in alone.where(F.col("code").isin(GROUPS.view(np.int64).tolist())).collect()}
+    group_logs = np.log10([groups.get(code, 1 / base) for code in GROUPS.view(np.int64).tolist()])
+    tree = grow_tree(docs.where("training"), frequent, alone)
+    shared = spark.sparkContext.broadcast(frequent)
+
+    # a task itself counts words that stand in its block only
+    spread = words.where("places > 1").select(F.col("word").alias("code"), "n")
+    entries = entries_of_blocks(docs, frequent, stored(tree.join(spread, "code", "full")))
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     outputs = "n_tokens long, n_known long, base_score double, score double"
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(outputs).fields])
 
     def score(texts: pa.Table, table: pa.Table) -> pa.Table:
-        symbols, tree = shared.value
-        known = table["word"].to_pylist()
-        number = dict(zip(known, range(len(known)), strict=True))
-        n = table["n"].to_numpy()
-        plain_logs, symbol_of = np.log10((n + 1) / base), symbols.row(known)[1:-1]
-        rows = []
-        for text in texts["text"].cast(pa.binary()):
-            words = (text.as_py() or b"").lower().split()
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            plain = plain_logs[at].sum() + np.log10((ends + 1) / base)
-            row = np.concatenate([[BEGIN], symbol_of[at], [END]])
-            # no listed context holds an end, so ends before the text make the first contexts as long as the others
-            context = contexts_before(np.concatenate([[END] * (LONGEST_CONTEXT - 1), row]), LONGEST_CONTEXT)
-            # the tree changes the chance of a word's symbol, not the word's share in it
-            gained = (tree.chances(context, row[1:]) - tree.alone[row[1:]]).sum()
-            rows.append((len(words) + 1, int((n[at] > 0).sum()) + (ends > 0), plain, plain + gained))
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        frequent = shared.value
+        uses, after, step = (Entries(table["code"], table[c]) for c in ("n", "after", "step"))
+        # no listed context holds an end, so ends before the first text make its contexts as long as the others
+        codes, endings = word_codes((END_MARK + b" ") * (LONGEST_CONTEXT - 1) + marked_texts(utf8(texts["text"])))
+        at = np.flatnonzero(codes != BEGIN)[LONGEST_CONTEXT - 1 :]
+        n = np.zeros(len(codes), np.int64)
+        found, values = uses.find(codes)
+        n[found] = values
+        missing = np.flatnonzero(~found)
+        _, kind = np.unique(codes[missing], return_inverse=True)
+        training = texts["training"].to_numpy()[(np.cumsum(codes == BEGIN) - 1)[missing]]
+        n[missing] = np.bincount(kind, training)[kind]
+        n[codes == END] = ends
+        plain, symbols = np.log10((n + 1) / base), symbols_of(codes, endings, frequent)
+        alone = np.where(symbols == codes, plain, group_logs[endings])
+        # the tree changes the chance of a word's symbol, not the word's share in it
+        gained = chances(symbols, at, alone[at], after, step) - alone[at]
+        last = np.flatnonzero(codes[at] == END)
+        first = np.concatenate([[0], last[:-1] + 1])[: len(last)]
+        sums = [np.add.reduceat(v, first) for v in ((n[at] > 0).astype(np.int64), plain[at], plain[at] + gained)] if len(last) else [[]] * 3
+        columns = (last - first + 1, *sums)
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table([texts["doc_id"].cast(id_type), *map(pa.array, columns, kinds)], names=schema.names)
 
-    scored = docs.select("block", "doc_id", "text").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    scored = docs.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(
         score, schema)
     return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
-def symbol_sums(words: DataFrame, symbols: Symbols) -> DataFrame:
-    """Uses of each symbol, one added for each word as in the frequency model."""
-    shared = words.sparkSession.sparkContext.broadcast(symbols)
+def symbol_sums(words: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Uses n and number of kinds of the words of each symbol."""
+    shared = words.sparkSession.sparkContext.broadcast(frequent)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(BASE, np.int64)
         for batch in batches:
-            numbers = [shared.value[w] for w in batch.column(0).to_pylist()]
-            sums += np.bincount(numbers, batch.column(1).to_numpy() + 1, BASE).astype(np.int64)
-        used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["symbol", "n"])
+            codes, endings, n = (c.to_numpy() for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([signed(symbols_of(codes.view(np.uint64), endings, shared.value)), pa.array(n)], ["code", "n"])
 
-    return words.select("word", "n").mapInArrow(add, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n"))
+    return words.select("word", "ending", "n").mapInArrow(add, "code long, n long").groupBy("code").agg(
+        F.sum("n").alias("n"), F.count("*").alias("kinds"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from heliogrid.llm import edits, grades, language, mixing, pieces, quality, simhash, suffix_tree, toxicity, urls
+from heliogrid.llm.codes import code_filter, word_codes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", " ", "a", "  two  spaces ", "line\n\nline\n", "tab\tand\r\n;\r", "▁ ▁x", "🎉 émoji ﬁ", "\x00nul", "<s>x</s>", "x" * 3000]
@@ -276,12 +277,35 @@ def test_hosts_that_the_training_table_does_not_name():
     assert sum(right) >= 18
 
 
-def test_chances_after_a_context_add_up_to_one(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "LEAST_PAIR_SHARE", 0.05)  # "d" follows "a" too rarely to be listed
-    texts = docs_of(spark, ["a b"] * 300 + ["a c"] * 100 + ["a d"] * 5)
-    first = suffix_tree.FIRST_ENDING + suffix_tree.ENDINGS
-    symbols = suffix_tree.Symbols({w: first + k for k, w in enumerate([b"a", b"b", b"c", b"d"])})
-    every = np.arange(first + 4)
-    tree = suffix_tree.grow_tree(texts, symbols, np.full(len(every), 1 / len(every)), 405 * 3)
-    assert first in tree.levels[0][2] and len(tree.levels[0][0]) < len(every)
-    assert (10 ** tree.chances(np.full(len(every), first), every, 1)).sum() == pytest.approx(1)
+def grown_tree(spark, texts, words):
+    """Tree over texts in which the given words are the symbols, each with the same chance without a context."""
+    codes = word_codes(b" ".join(words))[0]
+    every = np.concatenate([codes, [suffix_tree.END, suffix_tree.BEGIN]])
+    uses = Counter(w for t in texts for w in t.encode().split())
+    n = [*(uses[w] for w in words), len(texts), len(texts)]
+    rows = [(int(c), k, 1 / (len(codes) + 1)) for c, k in zip(every.view(np.int64), n, strict=True)]
+    alone = spark.createDataFrame(rows, "code long, n long, chance double")
+    tree = suffix_tree.grow_tree(docs_of(spark, texts), code_filter(alone), alone).toArrow()
+    after, step = (suffix_tree.Entries(tree["code"], tree[c]) for c in ("after", "step"))
+    return every[:-1], after, step
+
+
+def test_chances_after_a_context_add_up_to_one(spark):
+    texts = ["a b"] * 300 + ["a c"] * 100 + ["a d"]  # "d" follows "a" too rarely to be listed
+    every, after, step = grown_tree(spark, texts, [b"a", b"b", b"c", b"d"])
+    context = every[:1]
+    pairs = np.array([suffix_tree.rows_of_symbols(np.array([context[0], s]))[1][0] for s in every])
+    assert step.find(context)[0].all() and after.find(pairs)[0].sum() < len(every)
+    rows = np.concatenate([[suffix_tree.END, context[0], s] for s in every])
+    alone = np.full(len(every), np.log10(1 / len(every)))
+    got = suffix_tree.chances(rows, np.arange(2, len(rows), 3), alone, after, step)
+    assert (10 ** got).sum() == pytest.approx(1)
+
+
+def test_contexts_are_learned_within_any_corpus(spark):
+    # 200 uses of "a b" are a small share of the second corpus
+    texts = ["a b"] * 200 + ["a c"] * 3
+    for more in (0, 3000):
+        every, after, step = grown_tree(spark, texts + ["x " * 1000] * more, [b"a", b"b", b"c", b"x"])
+        pairs = np.concatenate([suffix_tree.rows_of_symbols(np.array([every[0], s]))[1] for s in every[1:3]])
+        assert step.find(every[:1])[0].all() and after.find(pairs)[0].all()
