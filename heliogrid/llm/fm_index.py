@@ -25,17 +25,26 @@ class Intervals:
         return Intervals((self.starts[0][chosen], self.starts[1][chosen]), self.sizes[chosen])
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Positions of non-negative numbers in ascending order, equal ones by position."""
+    bits = len(values).bit_length()
+    if not len(values) or int(values.max()) >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    # numbers that hold their position sort several times faster than positions do
+    return np.sort((values << bits) | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 def ranked(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions of a circular sequence, ordered by the ``depth`` symbols from each one on."""
     rank, known = symbols, 1
-    order = np.argsort(rank, kind="stable")
+    order = stable_order(rank)
     while known < depth:
         steps = np.diff(rank[order], prepend=rank[order[:1]]) != 0
         rank = np.empty_like(rank)
         rank[order] = np.cumsum(steps)
         step = min(known, depth - known)
         rank = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
-        order = np.argsort(rank, kind="stable")
+        order = stable_order(rank)
         known += step
     return order
 
@@ -68,9 +77,7 @@ class TwoWayIndex:
     def rank(self, side: int, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where the interval begins or ends that comes from taking in a symbol on a side, for a border at ``at``."""
         if ("ranks", side) not in self.built:
-            beyond = self.next(side)
-            order = np.argsort(beyond, kind="stable")
-            self.built["ranks", side] = beyond[order] * (len(self.text) + 1) + order
+            self.built["ranks", side] = np.sort(self.next(side) * (len(self.text) + 1) + np.arange(len(self.text)))
         return np.searchsorted(self.built["ranks", side], symbols * (len(self.text) + 1) + at)
 
     def symbols(self, chosen: np.ndarray) -> Intervals:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +65,16 @@ class Shard:
 
     def __init__(self, lang: str, texts: list[bytes], longest: int) -> None:
         prepared = BORDER.join(texts).translate(PREPARED).replace(BORDER, b" " + BORDER + b" ")
-        numbers: defaultdict = defaultdict()
-        numbers.default_factory = numbers.__len__
-        numbers[BORDER]
-        words = [BORDER, *prepared.split()]
-        text = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        self.words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-        self.index = TwoWayIndex(text, max(1, longest - 1))
+        # numbers follow first appearance, so the border is 0
+        numbered = pa.array([BORDER, *prepared.split()], pa.binary()).dictionary_encode()
+        self.kinds = numbered.dictionary
+        self.words = pa.concat_arrays([pa.array([b""], pa.binary()), self.kinds[1:]]).cast(pa.string())
+        self.index = TwoWayIndex(numbered.indices.to_numpy(), max(1, longest - 1))
         self.lang = np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42))
-        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in numbers), np.uint64, len(numbers))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in self.kinds.to_pylist()), np.uint64, len(self.kinds))
 
     def may_be_frequent(self, phrases: list[np.ndarray], known: np.ndarray) -> np.ndarray:
         mixed = reduce(lambda s, w: (s >> np.uint64(1)) ^ self.hashes[w], phrases, self.lang)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heliogrid.llm import neighbours, phrases, variants
 from heliogrid.llm.cells import meet
-from heliogrid.llm.fm_index import LEFT, RIGHT, TwoWayIndex
+from heliogrid.llm.fm_index import LEFT, RIGHT, TwoWayIndex, stable_order
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -128,6 +128,13 @@ def test_few_vectors_are_all_found(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("largest", [3, 1 << 40, (1 << 63) - 1])
+def test_equal_numbers_keep_their_order(largest):
+    values = np.random.default_rng(1).integers(0, 4, 5000) * (largest // 3)
+    assert (stable_order(values) == np.argsort(values, kind="stable")).all()
+    assert len(stable_order(values[:0])) == 0
+
+
 def plain_collocations(rows, top):
     counts, totals = defaultdict(Counter), Counter()
     for lang, text in rows:
