@@ -63,6 +63,25 @@ def codes_within(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return codes, ENDING_OF[before * 256 + symbols[starts + lengths - 1]]
 
 
+def to_bytes(values: np.ndarray) -> bytes:
+    """The first byte of every number, then the second ones, and so on: bytes that are alike compress well side by side."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, dtype: type) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T
+    return np.ascontiguousarray(rows).view(dtype).ravel()
+
+
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Sorted codes as their differences, which are much smaller."""
+    return to_bytes(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpack_codes(data: bytes) -> np.ndarray:
+    return np.cumsum(from_bytes(data, np.uint64), dtype=np.uint64)
+
+
 def code_filter(codes: DataFrame) -> np.ndarray:
     """Bits of the codes in the first column."""
     slot = F.col(codes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))

@@ -8,14 +8,18 @@ import os
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from heliogrid.llm import edits, grades, language, mixing, pieces, quality, simhash, suffix_tree, toxicity, urls
-from heliogrid.llm.codes import code_filter, word_codes
+from heliogrid.llm.codes import code_filter, pack_codes, unpack_codes, word_codes
+from heliogrid.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", " ", "a", "  two  spaces ", "line\n\nline\n", "tab\tand\r\n;\r", "▁ ▁x", "🎉 émoji ﬁ", "\x00nul", "<s>x</s>", "x" * 3000]
@@ -231,6 +235,38 @@ def test_contexts_beat_word_frequency(spark, corpus):
     assert held_out[0] > held_out[1]
 
 
+def test_scoring_keeps_one_table(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    folder.mkdir(parents=True, exist_ok=True)
+    before = {*folder.iterdir()}
+    scored = suffix_tree.score_documents(docs_of(spark, ["a b c", "a b", None] * 100).withColumn("training", F.lit(True)))
+    assert len({*folder.iterdir()} - before) == 1
+    assert scored.count() == 300
+
+
+def test_sought_codes_are_the_same_for_any_pieces():
+    texts = [b"a b c", b"", b"b c d a", b"a b c"]
+    every = np.full(1 << 20, ~np.uint64(0))
+    whole = suffix_tree.sought_codes(suffix_tree.words_of_texts(texts), every, every)
+    pieces = [p for t in reversed(texts) for p in suffix_tree.words_of_texts([t])]
+    assert (suffix_tree.sought_codes(pieces, every, every) == whole).all()
+    assert (unpack_codes(pack_codes(whole)) == whole).all()
+
+
+def test_blocks_get_values_in_the_order_of_their_codes():
+    codes = np.array([3, 5, 8, 1 << 63], np.uint64)
+    # the first block was read in two pieces
+    asked = pa.table({"part": [0, 0, 0], "block": [1, 2, 1], "codes": [pack_codes(codes[:2]), pack_codes(codes[2:]), pack_codes(codes[1:])]})
+    entries = pa.table({"code": suffix_tree.signed(codes[[3, 1, 1]]), "n": [7, None, 4], "after": pa.array([None, -0.5, None], pa.float32()),
+                        "step": pa.array([None] * 3, pa.float32())})
+    answers = suffix_tree.answer(asked, entries)
+    for block, sought, n in ((1, codes, [0, 4, 0, 7]), (2, codes[2:], [0, 7])):
+        uses, after, step = suffix_tree.answered(sought, answers.filter(pc.field("block") == block))
+        found, values = uses.find(sought)
+        assert found.tolist() == [k > 0 for k in n] and values.tolist() == [k for k in n if k]
+        assert after.find(sought)[1].tolist() == ([-0.5] if block == 1 else []) and not step.find(sought)[0].any()
+
+
 def test_grades_rise_with_quality(spark):
     kinds = ["$$$ {}%%% &&&", "so so {} text with idle talk", "a fine {} text with a clear thought"]
     texts = [kinds[k % 3].format(f"w{k % 50}") for k in range(300)]
